@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 
 from rollcall.operators import facts as fx
 from rollcall.operators import reports as rp
+from rollcall.operators import streaks as st
 from rollcall.sources import tables
 
-TF_ORDER = [F.col("league_id"), F.array_position(F.array(*[F.lit(t) for t in fx.TIMEFRAMES]), F.col("timeframe"))]
+
+def tf_order() -> list:
+    """Report order keys: league, then timeframes in their display order."""
+    labels = F.array(*[F.lit(t) for t in fx.TIMEFRAMES])
+    return [F.col("league_id"), F.array_position(labels, F.col("timeframe"))]
 
 
 def facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +35,7 @@ def timeframed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _board(df: DataFrame, measure: str, name: str) -> DataFrame:
-    return df.orderBy(*TF_ORDER, F.col(measure).desc(), F.col(name).asc_nulls_first())
+    return df.orderBy(*tf_order(), F.col(measure).desc(), F.col(name).asc_nulls_first())
 
 
 def with_timeframes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +65,7 @@ def attendance_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranked_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attendance leaderboard with its row position per league and timeframe."""
-    return rp.ranked_attendance(timeframed(spark, data_dir)).orderBy(*TF_ORDER, "position")
+    return rp.ranked_attendance(timeframed(spark, data_dir)).orderBy(*tf_order(), "position")
 
 
 def host_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,19 +119,19 @@ def venue_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_on_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Played versus called-off dates per league and timeframe."""
     report = rp.game_on_ratio(timeframed(spark, data_dir), tables.leagues(spark, data_dir))
-    return report.orderBy(*TF_ORDER)
+    return report.orderBy(*tf_order())
 
 
 def zone_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Played dates inside versus outside the home area per league and timeframe."""
     report = rp.zone_ratio(timeframed(spark, data_dir), tables.leagues(spark, data_dir))
-    return report.orderBy(*TF_ORDER)
+    return report.orderBy(*tf_order())
 
 
 def last_played(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest attended game per player, oldest first."""
     report = rp.last_played(timeframed(spark, data_dir))
-    return report.orderBy(*TF_ORDER, F.col("last_played_date").asc(), "player")
+    return report.orderBy(*tf_order(), F.col("last_played_date").asc(), "player")
 
 
 def last_win(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,14 +144,14 @@ def win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wins as a percentage of attended games."""
     report = rp.win_rate(timeframed(spark, data_dir))
     return report.orderBy(
-        *TF_ORDER, F.col("percentage_big_cash").desc(), F.col("attend_count").desc(), "player"
+        *tf_order(), F.col("percentage_big_cash").desc(), F.col("attend_count").desc(), "player"
     )
 
 
 def avg_players_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average turnout per played game at each venue."""
     report = rp.avg_players_by_venue(timeframed(spark, data_dir))
-    return report.orderBy(*TF_ORDER, F.col("avg_player_count").desc(), F.col("venue").asc_nulls_first())
+    return report.orderBy(*tf_order(), F.col("avg_player_count").desc(), F.col("venue").asc_nulls_first())
 
 
 def _co_attendance(spark: SparkSession, data_dir: str, position: int, rate: int) -> DataFrame:
@@ -163,3 +168,21 @@ def co_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
 def co_attendance_alt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games attended with each league's second member, times 5."""
     return _co_attendance(spark, data_dir, position=2, rate=5)
+
+
+def win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back-to-back champions: runs of consecutive games won by one player."""
+    report = st.win_streaks(facts(spark, data_dir))
+    return report.orderBy("league_id", "start_date", "player")
+
+
+def win_streaks_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back-to-back champions where a week without a game ends the run."""
+    report = st.win_streaks(facts(spark, data_dir), max_gap_days=7)
+    return report.orderBy("league_id", "start_date", "player")
+
+
+def attendance_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's longest run of consecutive played games attended."""
+    report = st.attendance_streaks(facts(spark, data_dir))
+    return report.orderBy("league_id", F.col("longest_run").desc(), "player")
