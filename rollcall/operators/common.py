@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -29,6 +30,18 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, for results many jobs reuse.
+
+    Uses a reliable checkpoint in the session's shared checkpoint folder, so
+    the data survives the loss of the executors that computed it.  Without a
+    configured folder it falls back to a memory-and-disk cache.
+    """
+    if checkpoint_root(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the session's checkpoint folder for ``name``.
 
