@@ -10,8 +10,8 @@ resolved into a mapping ``(league_id, from_name) -> final name`` (one row per
 distinct name that any rule can touch).  That resolution is a chain walk: from
 a name, take the lowest-numbered rule that matches it, then the lowest rule
 after that one which matches its output, and so on.  Every step moves to a
-higher rule number, so a chain ends after at most as many steps as the league
-has rules.  The walk runs as one recursive query; the facts then need a single
+higher rule number, so chains cannot loop; pointer jumping resolves a chain of
+``L`` rules in about ``log2(L)`` small joins.  The facts then need a single
 equi-join per renamed column.
 """
 
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,15 +34,6 @@ MAX_BROADCAST_RULES = 2_000_000
 RENAMED_COLUMNS = ("venue", "player", "big_cash")
 
 
-def rules_fit_broadcast(aliases: DataFrame, max_rows: int = MAX_BROADCAST_RULES) -> bool:
-    """Whether the resolved mapping may be broadcast.
-
-    The mapping has at most one row per stored rule, so the bound is checked
-    on the rule table itself (a metadata-cheap count) before any resolution.
-    """
-    return aliases.limit(max_rows + 1).count() <= max_rows
-
-
 def distinct_rules(aliases: DataFrame) -> DataFrame:
     """Rules with stored copies removed: one row per (league_id, rule_no)."""
     return aliases.select("league_id", "rule_no", "from_name", "to_name").dropDuplicates(
@@ -49,18 +41,12 @@ def distinct_rules(aliases: DataFrame) -> DataFrame:
     )
 
 
-def alias_mapping(aliases: DataFrame) -> DataFrame:
-    """Resolve ordered rename rules into ``league_id, from_name, to_name, steps``.
+def _next_rules(rules: DataFrame) -> DataFrame:
+    """For each rule, the lowest later rule of its league that matches its output.
 
-    ``to_name`` is the value a name ends up with after all rules of its league
-    ran in ascending ``rule_no``; ``steps`` counts the rules that fired.
-    Names that no rule matches are absent (they stay as they are).
+    Returns ``league_id, rule_no, ptr``: ``ptr`` is that next rule, or the rule
+    itself when none follows (the end of a chain points to itself).
     """
-    rules = distinct_rules(aliases).filter(F.col("from_name").isNotNull())
-    spark = aliases.sparkSession
-    # The first rule that touches each name.
-    starts = rules.groupBy("league_id", "from_name").agg(F.min("rule_no").alias("rule_no"))
-    # For every rule, the next rule (higher number) that matches its output.
     r, s = rules.alias("r"), rules.alias("s")
     nexts = (
         r.join(
@@ -68,34 +54,73 @@ def alias_mapping(aliases: DataFrame) -> DataFrame:
             (F.col("r.league_id") == F.col("s.league_id"))
             & (F.col("s.from_name") == F.col("r.to_name"))
             & (F.col("s.rule_no") > F.col("r.rule_no")),
+            "left",
         )
         .groupBy(F.col("r.league_id").alias("league_id"), F.col("r.rule_no").alias("rule_no"))
-        .agg(F.min(F.col("s.rule_no")).alias("next_rule"))
+        .agg(F.min(F.col("s.rule_no")).alias("nxt"))
     )
-    chains = spark.sql(
-        f"""
-        WITH RECURSIVE chain(league_id, name, rule_no, steps) MAX RECURSION LEVEL {MAX_CHAIN} AS (
-          SELECT league_id, from_name, rule_no, 1 FROM {{starts}}
-          UNION ALL
-          SELECT c.league_id, c.name, n.next_rule, c.steps + 1
-          FROM chain c JOIN {{nexts}} n
-            ON n.league_id = c.league_id AND n.rule_no = c.rule_no
+    return nexts.select("league_id", "rule_no", F.coalesce("nxt", "rule_no").alias("ptr"))
+
+
+def _chain_ends(pointers: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Pointer jumping: replace every pointer by the pointer it points to.
+
+    After ``k`` rounds a pointer has skipped ``2**k`` rules, so a chain of
+    ``L`` rules resolves in about ``log2(L)`` rounds; each round is one small
+    self-join, kept (memory and disk) so the next round reads it directly.
+    Stops when a round changes no pointer.
+    """
+    current = pointers.persist(StorageLevel.MEMORY_AND_DISK)
+    for _ in range(max_rounds):
+        hop = current.select(
+            "league_id", F.col("rule_no").alias("ptr"), F.col("ptr").alias("__far")
         )
-        SELECT league_id, name AS from_name, max_by(rule_no, steps) AS last_rule,
-               max(steps) AS steps
-        FROM chain GROUP BY league_id, name
-        """,
-        starts=starts,
-        nexts=nexts,
-    )
-    last = rules.select(
-        "league_id", F.col("rule_no").alias("last_rule"), "to_name"
-    )
-    return chains.join(last, ["league_id", "last_rule"]).select(
-        "league_id", "from_name", "to_name", F.col("steps").cast("int").alias("steps")
+        jumped = (
+            current.join(hop, ["league_id", "ptr"])
+            .select("league_id", "rule_no", F.col("__far").alias("ptr"), (F.col("__far") != F.col("ptr")).alias("__moved"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        moved = jumped.filter("__moved").limit(1).count()
+        current.unpersist()
+        current = jumped.drop("__moved")
+        if moved == 0:
+            return current
+    raise RuntimeError(f"rename chains longer than 2**{max_rounds} rules")
+
+
+def alias_mapping(aliases: DataFrame) -> DataFrame:
+    """Resolve ordered rename rules into ``league_id, from_name, to_name``.
+
+    ``to_name`` is the value a name ends up with after all rules of its league
+    ran in ascending ``rule_no``.  Names that no rule matches are absent (they
+    stay as they are).  Each name starts at the lowest rule matching it; each
+    rule points to the next rule that matches its output; pointer jumping
+    finds every chain's last rule, whose ``to_name`` is the result.
+    """
+    rules = distinct_rules(aliases).filter(F.col("from_name").isNotNull())
+    starts = rules.groupBy("league_id", "from_name").agg(F.min("rule_no").alias("rule_no"))
+    ends = _chain_ends(_next_rules(rules))
+    last = rules.select("league_id", F.col("rule_no").alias("ptr"), "to_name")
+    return (
+        starts.join(ends, ["league_id", "rule_no"])
+        .join(last, ["league_id", "ptr"])
+        .select("league_id", "from_name", "to_name")
     )
 
 
+def resolved_mapping(aliases: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_RULES):
+    """The resolved mapping, computed once, and whether it may be broadcast.
+
+    The mapping is small (one row per renamed name) but the recursive walk
+    that builds it runs several Spark jobs, so it is computed once and kept
+    (memory and disk) for every join that uses it; its exact row count is the
+    size check for the broadcast.
+    """
+    mapping = alias_mapping(aliases).select("league_id", "from_name", "to_name")
+    mapping = mapping.persist(StorageLevel.MEMORY_AND_DISK)
+    return mapping, mapping.count() <= max_broadcast_rows
+
+
 def rename_columns(
     df: DataFrame,
     mapping: DataFrame,
@@ -104,25 +129,43 @@ def rename_columns(
 ) -> DataFrame:
     """Replace each listed column's value by its mapped name within its league.
 
-    One left equi-join per column on ``(league_id, value)``.  With
-    ``broadcast`` the mapping is shipped to every task (the caller vouches for
-    its size); otherwise the joins shuffle on the name.
+    One left equi-join per column on ``(league_id, value)``.  All joins use
+    the same mapping side, so with ``broadcast`` Spark ships it once and
+    reuses the broadcast for every column; otherwise the joins shuffle on the
+    name.
     """
     m = mapping.select("league_id", "from_name", "to_name")
     if broadcast:
         m = F.broadcast(m)
     out = df
-    for c in columns:
-        tmp = f"__to_{c}"
-        side = m.select(
-            F.col("league_id"), F.col("from_name").alias(c), F.col("to_name").alias(tmp)
-        )
+    for i, c in enumerate(columns):
+        side = m.alias(f"__m{i}")
         out = (
-            out.join(side, ["league_id", c], "left")
-            .withColumn(c, F.coalesce(F.col(tmp), F.col(c)))
-            .drop(tmp)
+            out.alias("__d")
+            .join(
+                side,
+                (F.col("__d.league_id") == F.col(f"__m{i}.league_id"))
+                & (F.col(f"__d.{c}") == F.col(f"__m{i}.from_name")),
+                "left",
+            )
+            .select(
+                *[
+                    F.coalesce(F.col(f"__m{i}.to_name"), F.col(f"__d.{c}")).alias(c)
+                    if col == c
+                    else F.col(f"__d.{col}")
+                    for col in out.columns
+                ]
+            )
         )
-    return out.select(*df.columns)
+    return out
+
+
+def rename_by_rules(
+    df: DataFrame, aliases: DataFrame, columns: Sequence[str] = RENAMED_COLUMNS
+) -> DataFrame:
+    """Rename ``columns`` of ``df`` by the ordered rules of each row's league."""
+    mapping, small = resolved_mapping(aliases)
+    return rename_columns(df, mapping, columns, broadcast=small)
 
 
 def apply_aliases(roster: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -134,7 +177,7 @@ def apply_aliases(roster: DataFrame, aliases: DataFrame) -> DataFrame:
     trimmed = roster.withColumn("player", strip_ws("player")).withColumn(
         "big_cash", strip_ws("big_cash")
     )
-    return rename_columns(trimmed, alias_mapping(aliases), broadcast=rules_fit_broadcast(aliases))
+    return rename_by_rules(trimmed, aliases)
 
 
 def alias_closure(aliases: DataFrame) -> DataFrame:

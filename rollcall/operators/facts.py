@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions import ALL_DATA, CURRENT_YEAR, PREVIOUS_YEAR, TIMEFRAMES, played, strip_ws
-from rollcall.operators.aliases import alias_mapping, rename_columns, rules_fit_broadcast
+from rollcall.operators.aliases import rename_by_rules
 from rollcall.operators.common import bounded_broadcast
 from rollcall.sources.tables import FACT_COLUMNS
 
@@ -35,9 +35,7 @@ def clean_facts(roster: DataFrame, aliases: DataFrame | None = None) -> DataFram
         "big_cash", strip_ws("big_cash")
     )
     if aliases is not None:
-        facts = rename_columns(
-            facts, alias_mapping(aliases), broadcast=rules_fit_broadcast(aliases)
-        )
+        facts = rename_by_rules(facts, aliases)
     return facts.filter(F.col("player").isNotNull())
 
 
