@@ -9,6 +9,7 @@ from rollcall.functions.columns import (
     attended,
     days_and_hours,
     is_blank,
+    known,
     no_reply,
     percentage,
     played,
@@ -26,6 +27,7 @@ __all__ = [
     "attended",
     "days_and_hours",
     "is_blank",
+    "known",
     "no_reply",
     "percentage",
     "played",

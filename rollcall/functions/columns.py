@@ -39,18 +39,23 @@ def is_blank(c: str | Column) -> Column:
 
 
 def played(game_on: str | Column = "game_on") -> Column:
-    """The game took place: the flag is exactly ``Yes``."""
-    return F.coalesce(_col(game_on) == F.lit("Yes"), F.lit(False))
+    """The game took place: the flag is exactly ``Yes``.
+
+    The predicates are plain comparisons so that filters on them reach the
+    Parquet reader; they are NULL (not false) on a NULL flag, which a filter
+    drops.  Use ``known`` where a definite true/false is needed.
+    """
+    return _col(game_on) == F.lit("Yes")
 
 
 def attended(game_on: str | Column = "game_on", attend: str | Column = "attend") -> Column:
     """The game took place and the player replied exactly ``Yes``."""
-    return played(game_on) & F.coalesce(_col(attend) == F.lit("Yes"), F.lit(False))
+    return played(game_on) & (_col(attend) == F.lit("Yes"))
 
 
 def ate(eat: str | Column = "eat") -> Column:
     """The eating reply is exactly ``Yes``."""
-    return F.coalesce(_col(eat) == F.lit("Yes"), F.lit(False))
+    return _col(eat) == F.lit("Yes")
 
 
 def no_reply(game_on: str | Column = "game_on", attend: str | Column = "attend") -> Column:
@@ -58,6 +63,11 @@ def no_reply(game_on: str | Column = "game_on", attend: str | Column = "attend")
     return played(game_on) & _col(attend).isNull()
 
 
+def known(predicate: Column) -> Column:
+    """A predicate with NULL read as false, for counting, casting or negating."""
+    return F.coalesce(predicate, F.lit(False))
+
+
 def round_half_up(c: Column, places: int = 1) -> Column:
     """Round half away from zero to ``places`` decimals (Spark's ``round``)."""
     return F.round(c, places)

@@ -23,14 +23,14 @@ MAX_BROADCAST_LEAGUES = 500_000
 def clean_facts(roster: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
     """Roster lines -> facts ``league_id, game_date, venue, game_on, player, attend, eat, big_cash``.
 
-    The de-duplication is the one full shuffle of the roster.  Exact repeats
-    are rare, so a map-side partial aggregation would not shrink the data; the
-    lines are hash-partitioned on all fact columns first and de-duplicated
-    after the exchange, in one pass.  Filters that a report applies afterwards
-    on raw flags (``game_on``, ``attend``, ``eat``) are pushed below the
-    exchange into the Parquet scan by the optimizer.
+    The de-duplication is the one full shuffle of the roster.  It keeps
+    Spark's map-side partial aggregation: should one line be copied a great
+    many times, the copies collapse in each map task before the exchange
+    instead of all landing in one reducer.  Filters that a report applies
+    afterwards on raw flags (``game_on``, ``attend``, ``eat``) are pushed below
+    the exchange into the Parquet scan by the optimizer.
     """
-    facts = roster.select(*FACT_COLUMNS).repartition(*FACT_COLUMNS).distinct()
+    facts = roster.select(*FACT_COLUMNS).distinct()
     facts = facts.withColumn("player", strip_ws("player")).withColumn(
         "big_cash", strip_ws("big_cash")
     )

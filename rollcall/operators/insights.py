@@ -16,6 +16,7 @@ from rollcall.functions import (
     PREVIOUS_YEAR,
     ate,
     attended,
+    known,
     no_reply,
     percentage,
     played,
@@ -193,7 +194,7 @@ def weekly_turnout_series(f: DataFrame, leagues: DataFrame) -> DataFrame:
     ``turnout`` counts attended rows and ``roster`` distinct players.
     """
     per_date = f.groupBy("league_id", "game_date").agg(
-        F.max(played().cast("int")).alias("__played"),
+        F.max(known(played()).cast("int")).alias("__played"),
         F.max(F.coalesce(F.col("game_on") == "No", F.lit(False)).cast("int")).alias("__off"),
         F.count(F.when(attended(), F.lit(1))).cast("long").alias("turnout"),
         F.count_distinct("player").cast("long").alias("roster"),
@@ -299,7 +300,7 @@ def winner_not_attending(f: DataFrame) -> DataFrame:
         .distinct()
     )
     lines = f.groupBy("league_id", "game_date", "player").agg(
-        F.max(attended().cast("int")).alias("__went")
+        F.max(known(attended()).cast("int")).alias("__went")
     )
     return (
         winners.join(lines, ["league_id", "game_date", "player"], "left")
