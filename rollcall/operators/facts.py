@@ -45,14 +45,16 @@ def league_settings(leagues: DataFrame, *columns: str) -> DataFrame:
 
 
 def timeframe_labels(game_date: str = "game_date", season_start: str = "season_start"):
-    """Array of the timeframe labels a date falls in, given its season start."""
+    """Array of the three timeframe labels, NULL where the date is outside a frame.
+
+    Exploded and then filtered on ``IS NOT NULL``: both steps stay in
+    generated code, unlike a higher-order ``array_compact``.
+    """
     d, s = F.col(game_date), F.col(season_start)
-    return F.array_compact(
-        F.array(
-            F.when(d >= s, F.lit(CURRENT_YEAR)),
-            F.when((d >= F.add_months(s, -12)) & (d < s), F.lit(PREVIOUS_YEAR)),
-            F.lit(ALL_DATA),
-        )
+    return F.array(
+        F.when(d >= s, F.lit(CURRENT_YEAR)),
+        F.when((d >= F.add_months(s, -12)) & (d < s), F.lit(PREVIOUS_YEAR)),
+        F.lit(ALL_DATA),
     )
 
 
@@ -69,6 +71,7 @@ def with_timeframes(facts: DataFrame, leagues: DataFrame) -> DataFrame:
     return (
         facts.join(settings, "league_id", "left")
         .withColumn("timeframe", F.explode(timeframe_labels()))
+        .filter(F.col("timeframe").isNotNull())
         .drop("season_start")
         .select("timeframe", *facts.columns)
     )
