@@ -10,6 +10,7 @@ from rollcall.functions.columns import (
     days_and_hours,
     is_blank,
     known,
+    next_weekday,
     no_reply,
     percentage,
     played,
@@ -28,6 +29,7 @@ __all__ = [
     "days_and_hours",
     "is_blank",
     "known",
+    "next_weekday",
     "no_reply",
     "percentage",
     "played",

@@ -79,6 +79,21 @@ def percentage(part: str | Column, whole: str | Column, places: int = 1) -> Colu
     return round_half_up(ratio, places)
 
 
+# English weekday names, Monday first.
+WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+
+
+def next_weekday(start: str | Column, weekday: str | Column, inclusive: bool = False) -> Column:
+    """The first date after ``start`` (or on it, with ``inclusive``) falling on ``weekday``.
+
+    ``weekday`` is an English day name; any other value gives NULL instead of
+    an error.
+    """
+    day = _col(weekday)
+    base = F.date_sub(_col(start), 1) if inclusive else _col(start)
+    return F.when(day.isin(*WEEKDAYS), F.call_function("next_day", base, day))
+
+
 def weekday_name(c: str | Column) -> Column:
     """English weekday name of a date, e.g. ``Thursday``."""
     return F.date_format(_col(c), "EEEE")

@@ -17,6 +17,7 @@ from rollcall.functions import (
     ate,
     attended,
     known,
+    next_weekday,
     no_reply,
     percentage,
     played,
@@ -203,7 +204,7 @@ def weekly_turnout_series(f: DataFrame, leagues: DataFrame) -> DataFrame:
         F.min("game_date").alias("lo"), F.max("game_date").alias("hi")
     )
     bounds = bounds.join(league_settings(leagues, "game_weekday"), "league_id")
-    first = F.expr("next_day(date_sub(lo, 1), game_weekday)")
+    first = next_weekday("lo", "game_weekday", inclusive=True)
     calendar = bounds.select(
         "league_id",
         F.explode(

@@ -13,7 +13,7 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The SQL statement stored as ``<name>.sql``, with its shared fragments."""
     body = (_HERE / f"{name}.sql").read_text()
     first = body.splitlines()[0] if body else ""
@@ -25,7 +25,7 @@ def reference_sql(name: str) -> str:
     return "\n".join(parts)
 
 
-def reference_sql_names() -> list[str]:
+def sql_statement_names() -> list[str]:
     """Jobs that have a stored SQL statement (fragments excluded)."""
     fragments = {"facts", "timeframes"}
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in fragments)

@@ -111,7 +111,7 @@ def eat_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def venue_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attended games at each league's first allowed venue, times 2."""
     leagues = tables.leagues(spark, data_dir)
-    venues = leagues.select("league_id", F.element_at("allowed_venues", 1).alias("venue"))
+    venues = leagues.select("league_id", F.try_element_at("allowed_venues", F.lit(1)).alias("venue"))
     report = rp.venue_exposure(timeframed(spark, data_dir), venues, rate=2)
     return _board(report, "exposure", "player")
 

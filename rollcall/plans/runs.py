@@ -32,7 +32,7 @@ def report_set(
     """
     f = materialize(fx.clean_facts(roster, aliases))
     t = fx.with_timeframes(f, leagues)
-    venues = leagues.select("league_id", F.element_at("allowed_venues", 1).alias("venue"))
+    venues = leagues.select("league_id", F.try_element_at("allowed_venues", F.lit(1)).alias("venue"))
     return {
         "raw_export": rp.raw_export(t),
         "attendance_counts": rp.ranked_attendance(t),
