@@ -359,3 +359,66 @@ def unmatched_roster_names(f: DataFrame, members: DataFrame) -> DataFrame:
         F.max("game_date").alias("last_seen"),
     )
     return per_player.join(names, ["league_id", "player"], "left_anti")
+
+
+def member_engagement(t: DataFrame, members: DataFrame) -> DataFrame:
+    """Member attributes next to each member's attendance and wins.
+
+    One row per member, league and timeframe: ``league_id, timeframe,
+    member_id, player, home_town, attended, wins, last_attended``.  Members
+    are matched to roster names by their trimmed display name; a member with
+    no matching fact row gets zeros and a NULL date.  Wins are distinct played
+    dates the member won.
+    """
+    went = (
+        t.filter(attended())
+        .groupBy(*FRAME, "player")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("attended"),
+            F.max("game_date").alias("last_attended"),
+        )
+    )
+    wins = (
+        t.filter(played() & F.col("big_cash").isNotNull())
+        .groupBy(*FRAME, F.col("big_cash").alias("player"))
+        .agg(F.count_distinct("game_date").cast("long").alias("wins"))
+    )
+    people = members.select(
+        "league_id", "member_id", strip_ws("display_name").alias("player"), "home_town"
+    )
+    frames = t.select(*FRAME).distinct()
+    grid = people.join(frames, "league_id")
+    return (
+        grid.join(went, [*FRAME, "player"], "left")
+        .join(wins, [*FRAME, "player"], "left")
+        .select(
+            *FRAME,
+            "member_id",
+            "player",
+            "home_town",
+            F.coalesce(F.col("attended"), F.lit(0)).cast("long").alias("attended"),
+            F.coalesce(F.col("wins"), F.lit(0)).cast("long").alias("wins"),
+            "last_attended",
+        )
+    )
+
+
+def venue_turnout_trend(f: DataFrame) -> DataFrame:
+    """Average turnout per venue and calendar quarter of played games.
+
+    ``league_id, venue, quarter_start, games, avg_turnout``: a played game's
+    turnout is its attended rows across all forms of its date; the date counts
+    for every venue it was played at, and dates without attendees count as 0.
+    """
+    heads = f.filter(played()).groupBy("league_id", "game_date").agg(
+        F.count(F.when(attended(), F.lit(1))).alias("heads")
+    )
+    games = f.filter(played()).select("league_id", "game_date", "venue").distinct()
+    return (
+        games.join(heads, ["league_id", "game_date"])
+        .groupBy("league_id", "venue", F.trunc("game_date", "quarter").alias("quarter_start"))
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("games"),
+            F.avg("heads").alias("avg_turnout"),
+        )
+    )
