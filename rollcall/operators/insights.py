@@ -29,13 +29,31 @@ from rollcall.operators.facts import MAX_BROADCAST_LEAGUES, league_settings
 FRAME = ("league_id", "timeframe")
 
 
-def _indexed_played_dates(f: DataFrame) -> DataFrame:
-    """``league_id, game_date, idx``: the league's played dates numbered 1, 2, ... by date."""
-    dates = f.filter(played()).select("league_id", "game_date").distinct()
+def _date_index(dates: DataFrame) -> DataFrame:
+    """Number distinct ``league_id, game_date`` rows 1, 2, ... by date within each league."""
     w = Window.partitionBy("league_id").orderBy("game_date")
     return dates.withColumn("idx", F.row_number().over(w))
 
 
+def _indexed_played_dates(f: DataFrame) -> DataFrame:
+    """``league_id, game_date, idx``: the league's played dates numbered 1, 2, ... by date."""
+    return _date_index(f.filter(played()).select("league_id", "game_date").distinct())
+
+
+def _player_dates(f: DataFrame) -> DataFrame:
+    """One row per league, date and player: ``played`` and ``went`` as 0/1 flags.
+
+    Several reports need played dates, attended dates and present players;
+    deriving all of them from this one aggregate lets Spark reuse a single
+    scan and exchange of the facts (filters on the flags cannot move below
+    the aggregate, so every branch has the same plan beneath it).
+    """
+    return f.groupBy("league_id", "game_date", "player").agg(
+        F.max(known(played()).cast("int")).alias("played"),
+        F.max(known(attended()).cast("int")).alias("went"),
+    )
+
+
 def player_season_summary(t: DataFrame, leagues: DataFrame) -> DataFrame:
     """One line per league, timeframe and player with any fact row.
 
@@ -124,10 +142,13 @@ def rolling_attendance_rate(f: DataFrame, window: int = 8) -> DataFrame:
     ``window`` latest played dates up to ``d``; ``rate`` divides by how many
     dates that window holds.  Each attended date is fanned out to the
     ``window`` positions whose window contains it, so the work per row is
-    constant and no window spans a league's roster lines.
+    constant and no window spans a league's roster lines.  All three inputs
+    (played dates, attended dates, present players) come from one per-player,
+    per-date aggregate, so the facts are scanned and shuffled once.
     """
-    idx = _indexed_played_dates(f)
-    went = f.filter(attended()).select("league_id", "player", "game_date").distinct()
+    base = _player_dates(f)
+    idx = _date_index(base.filter(F.col("played") == 1).select("league_id", "game_date").distinct())
+    went = base.filter(F.col("went") == 1).select("league_id", "player", "game_date")
     contrib = (
         went.join(idx, ["league_id", "game_date"])
         .select(
@@ -138,9 +159,7 @@ def rolling_attendance_rate(f: DataFrame, window: int = 8) -> DataFrame:
         .groupBy("league_id", "player", "idx")
         .agg(F.count(F.lit(1)).cast("long").alias("attended_in_window"))
     )
-    present = f.select("league_id", "game_date", "player").distinct().join(
-        idx, ["league_id", "game_date"]
-    )
+    present = base.select("league_id", "game_date", "player").join(idx, ["league_id", "game_date"])
     size = F.least(F.col("idx"), F.lit(window)).cast("double")
     return (
         present.join(contrib, ["league_id", "player", "idx"], "left")
