@@ -81,11 +81,24 @@ def eat_counts(t: DataFrame) -> DataFrame:
     return count_report(t.filter(attended() & ate()), [*FRAME, "player"], "eat_count")
 
 
-def venue_exposure(t: DataFrame, venues: DataFrame, rate: int = 2) -> DataFrame:
+def with_phrase(report: DataFrame, measure: str, phrase: tuple[str, str] | None) -> DataFrame:
+    """Add ``label``: the measure between two fixed phrases, e.g. ``("was there", "times")``."""
+    if phrase is None:
+        return report
+    before, after = phrase
+    return report.withColumn(
+        "label", F.concat_ws(" ", F.lit(before), F.col(measure).cast("string"), F.lit(after))
+    )
+
+
+def venue_exposure(
+    t: DataFrame, venues: DataFrame, rate: int = 2, phrase: tuple[str, str] | None = None
+) -> DataFrame:
     """Attended games at one chosen venue per league, times ``rate``.
 
     ``venues`` holds ``league_id, venue``: the chosen venue of each league.
-    Output: ``league_id, timeframe, player, exposure``.
+    Output: ``league_id, timeframe, player, exposure`` (plus ``label`` with a
+    ``phrase``).
     """
     chosen = bounded_broadcast(
         venues.select("league_id", F.col("venue").alias("__chosen")), MAX_BROADCAST_LEAGUES
@@ -93,7 +106,7 @@ def venue_exposure(t: DataFrame, venues: DataFrame, rate: int = 2) -> DataFrame:
     rows = t.filter(attended()).join(chosen, "league_id").filter(
         F.col("venue") == F.col("__chosen")
     )
-    return count_report(rows, [*FRAME, "player"], "exposure", scale=rate)
+    return with_phrase(count_report(rows, [*FRAME, "player"], "exposure", scale=rate), "exposure", phrase)
 
 
 def _ratio_frame(counts: DataFrame, leagues: DataFrame, columns: list[str]) -> DataFrame:
@@ -231,12 +244,15 @@ def avg_players_by_venue(t: DataFrame) -> DataFrame:
     )
 
 
-def co_attendance(t: DataFrame, anchors: DataFrame, rate: int = 3) -> DataFrame:
+def co_attendance(
+    t: DataFrame, anchors: DataFrame, rate: int = 3, phrase: tuple[str, str] | None = None
+) -> DataFrame:
     """Games attended together with a league's anchor player, times ``rate``.
 
     ``anchors`` holds ``league_id, anchor``.  A row of an attended game counts
     when the anchor also attended that date; the anchor counts too.  Output:
-    ``league_id, timeframe, player, exposure``.
+    ``league_id, timeframe, player, exposure`` (plus ``label`` with a
+    ``phrase``).
     """
     went = t.filter(attended())
     anchor = bounded_broadcast(anchors.select("league_id", "anchor"), MAX_BROADCAST_LEAGUES)
@@ -247,7 +263,7 @@ def co_attendance(t: DataFrame, anchors: DataFrame, rate: int = 3) -> DataFrame:
         .distinct()
     )
     together = went.join(anchor_dates, [*FRAME, "game_date"], "left_semi")
-    return count_report(together, [*FRAME, "player"], "exposure", scale=rate)
+    return with_phrase(count_report(together, [*FRAME, "player"], "exposure", scale=rate), "exposure", phrase)
 
 
 def first_members(members: DataFrame, position: int = 1) -> DataFrame:

@@ -145,3 +145,9 @@ def test_inside_plus_outside_wins_equal_all_wins(spark, t):
         r["cash_count"] for r in rp.win_counts(t, lg, "outside").collect()
     )
     assert total == split
+
+
+def test_exposure_with_phrase(spark, t):
+    venues = spark.createDataFrame([(1, "Ann")], "league_id bigint, venue string")
+    got = {r["player"]: r["label"] for r in frame(rp.venue_exposure(t, venues, 2, ("visited", "times"))).collect()}
+    assert got["Ann"] == "visited 6 times"
