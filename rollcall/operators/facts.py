@@ -11,7 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions import ALL_DATA, CURRENT_YEAR, PREVIOUS_YEAR, TIMEFRAMES, played, strip_ws
+from rollcall.functions import (
+    ALL_DATA,
+    CURRENT_YEAR,
+    PREVIOUS_YEAR,
+    TIMEFRAMES,
+    attended,
+    known,
+    played,
+    strip_ws,
+)
 from rollcall.operators.aliases import rename_by_rules
 from rollcall.operators.common import bounded_broadcast
 from rollcall.sources.tables import FACT_COLUMNS
@@ -113,3 +122,17 @@ def all_timeframes(leagues: DataFrame) -> DataFrame:
     """Every league paired with each of the three timeframe labels."""
     frames = F.array(*[F.lit(t) for t in TIMEFRAMES])
     return leagues.select("league_id", F.explode(frames).alias("timeframe"))
+
+
+def player_dates(f: DataFrame) -> DataFrame:
+    """One row per league, date and player: ``played`` and ``went`` as 0/1 flags.
+
+    Reports that need played dates, attended dates and present players derive
+    all of them from this one aggregate, so Spark reuses a single scan and
+    exchange of the facts: filters on the flags cannot move below the
+    aggregate, so every branch has the same plan beneath it.
+    """
+    return f.groupBy("league_id", "game_date", "player").agg(
+        F.max(known(played()).cast("int")).alias("played"),
+        F.max(known(attended()).cast("int")).alias("went"),
+    )

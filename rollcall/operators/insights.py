@@ -24,7 +24,7 @@ from rollcall.functions import (
     strip_ws,
 )
 from rollcall.operators.common import bounded_broadcast
-from rollcall.operators.facts import MAX_BROADCAST_LEAGUES, league_settings
+from rollcall.operators.facts import MAX_BROADCAST_LEAGUES, league_settings, player_dates
 
 FRAME = ("league_id", "timeframe")
 
@@ -40,20 +40,6 @@ def _indexed_played_dates(f: DataFrame) -> DataFrame:
     return _date_index(f.filter(played()).select("league_id", "game_date").distinct())
 
 
-def _player_dates(f: DataFrame) -> DataFrame:
-    """One row per league, date and player: ``played`` and ``went`` as 0/1 flags.
-
-    Several reports need played dates, attended dates and present players;
-    deriving all of them from this one aggregate lets Spark reuse a single
-    scan and exchange of the facts (filters on the flags cannot move below
-    the aggregate, so every branch has the same plan beneath it).
-    """
-    return f.groupBy("league_id", "game_date", "player").agg(
-        F.max(known(played()).cast("int")).alias("played"),
-        F.max(known(attended()).cast("int")).alias("went"),
-    )
-
-
 def player_season_summary(t: DataFrame, leagues: DataFrame) -> DataFrame:
     """One line per league, timeframe and player with any fact row.
 
@@ -146,7 +132,7 @@ def rolling_attendance_rate(f: DataFrame, window: int = 8) -> DataFrame:
     (played dates, attended dates, present players) come from one per-player,
     per-date aggregate, so the facts are scanned and shuffled once.
     """
-    base = _player_dates(f)
+    base = player_dates(f)
     idx = _date_index(base.filter(F.col("played") == 1).select("league_id", "game_date").distinct())
     went = base.filter(F.col("went") == 1).select("league_id", "player", "game_date")
     contrib = (
