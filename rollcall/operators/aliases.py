@@ -11,7 +11,7 @@ distinct name that any rule can touch).  That resolution is a chain walk: from
 a name, take the lowest-numbered rule that matches it, then the lowest rule
 after that one which matches its output, and so on.  Every step moves to a
 higher rule number, so chains cannot loop; pointer jumping resolves a chain of
-``L`` rules in about ``log2(L)`` small joins.  The facts then need a single
+``L`` rules in a logarithmic number of small joins.  The facts then need a single
 equi-join per renamed column.
 """
 
@@ -62,22 +62,31 @@ def _next_rules(rules: DataFrame) -> DataFrame:
     return nexts.select("league_id", "rule_no", F.coalesce("nxt", "rule_no").alias("ptr"))
 
 
-def _chain_ends(pointers: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Pointer jumping: replace every pointer by the pointer it points to.
+def _jump(current: DataFrame) -> DataFrame:
+    """Replace every pointer by the pointer it points to (one pointer-jumping step)."""
+    hop = current.select("league_id", F.col("rule_no").alias("ptr"), F.col("ptr").alias("__far"))
+    return current.join(hop, ["league_id", "ptr"]).select(
+        "league_id", "rule_no", F.col("__far").alias("ptr")
+    )
+
 
-    After ``k`` rounds a pointer has skipped ``2**k`` rules, so a chain of
-    ``L`` rules resolves in about ``log2(L)`` rounds; each round is one small
-    self-join, kept (memory and disk) so the next round reads it directly.
-    Stops when a round changes no pointer.
+def _chain_ends(pointers: DataFrame, max_rounds: int = 32) -> DataFrame:
+    """Pointer jumping until every pointer reaches the end of its chain.
+
+    Each round takes two jumping steps, so after ``k`` rounds a pointer has
+    skipped ``4**k`` rules and a chain of ``L`` rules resolves in about
+    ``log4(L)`` rounds.  A round's result is kept (memory and disk) so the
+    next round reads it directly; the loop stops when a round moves no
+    pointer.
     """
     current = pointers.persist(StorageLevel.MEMORY_AND_DISK)
     for _ in range(max_rounds):
-        hop = current.select(
-            "league_id", F.col("rule_no").alias("ptr"), F.col("ptr").alias("__far")
-        )
+        start = current.select("league_id", "rule_no", F.col("ptr").alias("__from"))
         jumped = (
-            current.join(hop, ["league_id", "ptr"])
-            .select("league_id", "rule_no", F.col("__far").alias("ptr"), (F.col("__far") != F.col("ptr")).alias("__moved"))
+            _jump(_jump(current))
+            .join(start, ["league_id", "rule_no"])
+            .withColumn("__moved", F.col("ptr") != F.col("__from"))
+            .drop("__from")
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         moved = jumped.filter("__moved").limit(1).count()
@@ -85,7 +94,7 @@ def _chain_ends(pointers: DataFrame, max_rounds: int = 64) -> DataFrame:
         current = jumped.drop("__moved")
         if moved == 0:
             return current
-    raise RuntimeError(f"rename chains longer than 2**{max_rounds} rules")
+    raise RuntimeError(f"rename chains longer than 4**{max_rounds} rules")
 
 
 def alias_mapping(aliases: DataFrame) -> DataFrame:

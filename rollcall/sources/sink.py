@@ -31,7 +31,7 @@ def write_reports(
     out_dir: str,
     fmt: str = "parquet",
     mode: str = "overwrite",
-    parallel: int = 4,
+    parallel: int = 8,
 ) -> list[str]:
     """Write each report to ``out_dir/<name>``; return the written paths.
 
