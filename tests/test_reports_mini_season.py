@@ -151,3 +151,22 @@ def test_exposure_with_phrase(spark, t):
     venues = spark.createDataFrame([(1, "Ann")], "league_id bigint, venue string")
     got = {r["player"]: r["label"] for r in frame(rp.venue_exposure(t, venues, 2, ("visited", "times"))).collect()}
     assert got["Ann"] == "visited 6 times"
+
+
+def test_reports_written_and_read_back(spark, t, tmp_path):
+    from rollcall.sources import sink
+
+    reports = {"attendance": rp.ranked_attendance(t), "streaks": st.win_streaks(t.filter(F.col("timeframe") == "All Data").drop("timeframe"))}
+    out = str(tmp_path / "reports")
+    sink.write_reports(reports, out)
+    for name, df in reports.items():
+        back = sink.read_report(spark, out, name).select(*df.columns)
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+    summary = {(r["report"], r["timeframe"]): r["rows"] for r in sink.written_summary(spark, out, list(reports)).collect()}
+    assert summary[("attendance", "All Data")] == 4 and summary[("streaks", None)] == 2
+
+
+def test_hours_are_attendance_times_hours_per_game(spark, t):
+    hours = {(r["timeframe"], r["player"]): r["hours"] for r in rp.hours_played(t, season.leagues(spark)).collect()}
+    counts = {(r["timeframe"], r["player"]): r["attendance_count"] for r in rp.attendance_counts(t).collect()}
+    assert hours == {k: 4 * v for k, v in counts.items()}
