@@ -126,39 +126,29 @@ def rolling_attendance_rate(f: DataFrame, window: int = 8) -> DataFrame:
     One row per league, played date ``d`` and player with a fact row on ``d``:
     ``attended_in_window`` counts the player's attended dates among the up to
     ``window`` latest played dates up to ``d``; ``rate`` divides by how many
-    dates that window holds.  Each attended date is fanned out to the
-    ``window`` positions whose window contains it, so the work per row is
-    constant and no window spans a league's roster lines.  All three inputs
-    (played dates, attended dates, present players) come from one per-player,
-    per-date aggregate, so the facts are scanned and shuffled once.
+    dates that window holds.
+
+    Played dates are numbered per league (a window over one row per date).  A
+    player's attended dates are all among their own rows, so the count is a
+    range window over the player's rows ordered by that number: the window
+    partitions by league and player, never by league alone.
     """
     base = player_dates(f)
     idx = _date_index(base.filter(F.col("played") == 1).select("league_id", "game_date").distinct())
-    went = base.filter(F.col("went") == 1).select("league_id", "player", "game_date")
-    contrib = (
-        went.join(idx, ["league_id", "game_date"])
-        .select(
-            "league_id",
-            "player",
-            F.explode(F.sequence(F.col("idx"), F.col("idx") + F.lit(window - 1))).alias("idx"),
-        )
-        .groupBy("league_id", "player", "idx")
-        .agg(F.count(F.lit(1)).cast("long").alias("attended_in_window"))
+    rows = base.join(idx, ["league_id", "game_date"])
+    recent = (
+        Window.partitionBy("league_id", "player")
+        .orderBy("idx")
+        .rangeBetween(-(window - 1), 0)
     )
-    present = base.select("league_id", "game_date", "player").join(idx, ["league_id", "game_date"])
+    counted = rows.withColumn("attended_in_window", F.sum("went").over(recent).cast("long"))
     size = F.least(F.col("idx"), F.lit(window)).cast("double")
-    return (
-        present.join(contrib, ["league_id", "player", "idx"], "left")
-        .withColumn(
-            "attended_in_window", F.coalesce(F.col("attended_in_window"), F.lit(0)).cast("long")
-        )
-        .select(
-            "league_id",
-            "game_date",
-            "player",
-            "attended_in_window",
-            (F.col("attended_in_window") / size).alias("rate"),
-        )
+    return counted.select(
+        "league_id",
+        "game_date",
+        "player",
+        "attended_in_window",
+        (F.col("attended_in_window") / size).alias("rate"),
     )
 
 
