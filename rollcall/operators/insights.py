@@ -25,6 +25,7 @@ from rollcall.functions import (
 )
 from rollcall.operators.common import bounded_broadcast
 from rollcall.operators.facts import MAX_BROADCAST_LEAGUES, league_settings, player_dates
+from rollcall.operators.reports import player_and_winner_rows
 
 FRAME = ("league_id", "timeframe")
 
@@ -45,26 +46,22 @@ def player_season_summary(t: DataFrame, leagues: DataFrame) -> DataFrame:
 
     ``attended, wins, win_pct, hours, meals, no_reply, last_attended``: wins
     are distinct played dates the player won (attending or not); ``win_pct``
-    is NULL without attendance.
+    is NULL without attendance.  All figures come from one aggregation over
+    the player and winner copies of each fact row.
     """
-    went = attended()
-    per_player = t.groupBy(*FRAME, "player").agg(
+    rows = player_and_winner_rows(t)
+    line = F.col("as_player")
+    went = line & known(attended())
+    per_name = rows.groupBy(*FRAME, F.col("name").alias("player")).agg(
+        F.count(F.when(line, F.lit(1))).alias("__lines"),
         F.count(F.when(went, F.lit(1))).cast("long").alias("attended"),
-        F.count(F.when(went & ate(), F.lit(1))).cast("long").alias("meals"),
-        F.count_distinct(F.when(no_reply(), F.col("game_date"))).cast("long").alias("no_reply"),
+        F.count(F.when(went & known(ate()), F.lit(1))).cast("long").alias("meals"),
+        F.count_distinct(F.when(line & known(no_reply()), F.col("game_date"))).cast("long").alias("no_reply"),
         F.max(F.when(went, F.col("game_date"))).alias("last_attended"),
-    )
-    wins = (
-        t.filter(played() & F.col("big_cash").isNotNull())
-        .groupBy(*FRAME, F.col("big_cash").alias("player"))
-        .agg(F.count_distinct("game_date").cast("long").alias("wins"))
+        F.count_distinct("won").cast("long").alias("wins"),
     )
     hours = league_settings(leagues, "hours_per_game")
-    out = (
-        per_player.join(wins, [*FRAME, "player"], "left")
-        .withColumn("wins", F.coalesce(F.col("wins"), F.lit(0)).cast("long"))
-        .join(hours, "league_id", "left")
-    )
+    out = per_name.filter(F.col("__lines") > 0).join(hours, "league_id", "left")
     return out.select(
         *FRAME,
         "player",
@@ -365,36 +362,26 @@ def member_engagement(t: DataFrame, members: DataFrame) -> DataFrame:
     no matching fact row gets zeros and a NULL date.  Wins are distinct played
     dates the member won.
     """
-    went = (
-        t.filter(attended())
-        .groupBy(*FRAME, "player")
-        .agg(
-            F.count(F.lit(1)).cast("long").alias("attended"),
-            F.max("game_date").alias("last_attended"),
-        )
-    )
-    wins = (
-        t.filter(played() & F.col("big_cash").isNotNull())
-        .groupBy(*FRAME, F.col("big_cash").alias("player"))
-        .agg(F.count_distinct("game_date").cast("long").alias("wins"))
+    rows = player_and_winner_rows(t)
+    went = F.col("as_player") & known(attended())
+    per_name = rows.groupBy(*FRAME, F.col("name").alias("player")).agg(
+        F.count(F.when(went, F.lit(1))).cast("long").alias("attended"),
+        F.max(F.when(went, F.col("game_date"))).alias("last_attended"),
+        F.count_distinct("won").cast("long").alias("wins"),
     )
     people = members.select(
         "league_id", "member_id", strip_ws("display_name").alias("player"), "home_town"
     )
     frames = t.select(*FRAME).distinct()
     grid = people.join(frames, "league_id")
-    return (
-        grid.join(went, [*FRAME, "player"], "left")
-        .join(wins, [*FRAME, "player"], "left")
-        .select(
-            *FRAME,
-            "member_id",
-            "player",
-            "home_town",
-            F.coalesce(F.col("attended"), F.lit(0)).cast("long").alias("attended"),
-            F.coalesce(F.col("wins"), F.lit(0)).cast("long").alias("wins"),
-            "last_attended",
-        )
+    return grid.join(per_name, [*FRAME, "player"], "left").select(
+        *FRAME,
+        "member_id",
+        "player",
+        "home_town",
+        F.coalesce(F.col("attended"), F.lit(0)).cast("long").alias("attended"),
+        F.coalesce(F.col("wins"), F.lit(0)).cast("long").alias("wins"),
+        "last_attended",
     )
 
 
