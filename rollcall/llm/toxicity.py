@@ -26,7 +26,7 @@ STEMS = (3, 4, 5, 6)
 # Labelled documents learnt from at most.
 SAMPLE_ROWS = 12_000
 # Words seen in fewer documents of the sample carry no weight.
-LEAST_DOCUMENTS = 8
+LEAST_DOCUMENTS = 5
 # So do words that are not this many times likelier in toxic documents than in all.
 LEAST_LIFT = 2.0
 ROUNDS = 200
