@@ -121,3 +121,9 @@ def source_mixture(docs: DataFrame, max_repeats: float | None = 2.0, min_entropy
     counted = docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("bigint").alias("tokens"))
     counted = Scratch(docs.sparkSession).write(counted)
     return mixed(counted, source_budgets(counted, max_repeats, min_entropy, budget))
+
+
+def with_source_weights(docs: DataFrame, max_repeats: float | None = 2.0, min_entropy: float | None = None) -> DataFrame:
+    """The rows of ``docs`` (doc_id, source, text, ...) repeated as the mixture asks; no document is lost."""
+    counted = docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("bigint").alias("tokens"))
+    return mixed(docs, source_budgets(counted, max_repeats, min_entropy)).select(*docs.columns)

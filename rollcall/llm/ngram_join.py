@@ -279,3 +279,14 @@ def near_duplicate_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> Dat
         F.col("n_grams").alias("n_shingles"),
         F.when(F.col("n_grams") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
     )
+
+
+def one_of_each_group(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
+    """``docs`` without near duplicates: of each group, the document with the smallest doc_id stays.
+
+    Rows equal in doc_id and text count once; a document without a doc_id is kept.
+    """
+    groups = near_duplicate_groups(docs, n, percent)
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("kept_id")).distinct()
+    named = docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return named.union(docs.where("doc_id is null"))

@@ -175,3 +175,16 @@ def held_out_quality(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: i
         "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"),
     )
+
+
+def _keep_batches(batches: Iterator[pa.RecordBatch], model: QualityModel, threshold: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pair = pa.RecordBatch.from_arrays([batch.column("text"), batch.column("text")], ["doc_id", "text"])
+        for scored in _score_batches(iter([pair]), model):
+            yield batch.filter(pa.array(np.asarray(scored["score"]) >= threshold))
+
+
+def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` that score at least ``threshold``, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(fit_quality(docs, labels))
+    return docs.mapInArrow(lambda batches: _keep_batches(batches, shared.value, threshold), docs.schema)
