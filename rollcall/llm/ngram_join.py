@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.components import connected_components
-from rollcall.llm.shared import Scratch, folded_words
+from rollcall.llm.shared import Scratch, folded_words, likely_matches
 
 # A tile of the product holds at most about so many documents and n-grams a side.
 TILE_DOCUMENTS = 2048
@@ -250,7 +250,8 @@ def near_duplicate_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> Dat
         .groupBy("set_key")
         .agg(F.min("doc_id").alias("first_id"), F.any_value("n_grams").alias("n_grams"), F.any_value("digests").alias("digests"))
     )
-    digests = sets.select("set_key", F.explode("digests").alias("digest"))
+    # Dealt once; the counts and the join below both read it so.
+    digests = sets.select("set_key", F.explode("digests").alias("digest")).repartition("digest")
     shared = digests.groupBy("digest").agg(F.min("set_key").alias("b"), F.count("*").alias("n")).where("n > 1")
     candidates = digests.join(shared, "digest").select(F.col("set_key").alias("a"), "b")
     groups = connected_components(candidates, scratch).select(F.col("node").alias("set_key"), F.col("component").alias("group"))
@@ -259,7 +260,8 @@ def near_duplicate_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> Dat
     sizes = members.groupBy("group").agg(F.count("*").alias("documents"), F.sum("n_grams").alias("ngrams"))
     parts = F.ceil(F.greatest(F.col("documents") / TILE_DOCUMENTS, F.col("ngrams") / TILE_NGRAMS)).cast("int")
     members = scratch.write(members.join(sizes, "group"))
-    texts = docs.join(members.withColumnRenamed("first_id", "doc_id"), "doc_id")
+    members = members.withColumnRenamed("first_id", "doc_id")
+    texts = likely_matches(docs, members, "doc_id").join(members, "doc_id")
     grams = texts.select("group", "set_key", "documents", "ngrams", folded_words(F.col("text")).alias("words")).select(
         "group", "set_key", "documents", "ngrams", ngram_hashes(F.col("words"), n).alias("grams")
     )

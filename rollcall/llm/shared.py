@@ -5,9 +5,11 @@ from __future__ import annotations
 import string
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 WORD_BREAKS = " \t\n\x0b\f\r"
 
 
+# Bits of the filter that leaves out rows before a join; its size never depends on the data.
+FILTER_BITS = 1 << 26
 # Results that a memo keeps, and the longest text that it keeps one for.
 REMEMBERED = 500_000
 LONGEST_REMEMBERED = 64
@@ -70,6 +74,29 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 
+def _passing(batches: Iterator[pa.RecordBatch], bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        place = np.asarray(batch.column(0))
+        batch = batch.filter(pa.array((bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1))
+        yield batch.select(range(1, batch.num_columns))
+
+
+def likely_matches(df: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` whose key may occur in ``others``: all that do, and few others.
+
+    Used before joining a large table with a much smaller one, so that the join does
+    not shuffle rows without a match.  The filter has a fixed size; when ``others`` is
+    huge it lets most rows pass, and the join that follows decides.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    held = others.select(place.alias("place")).groupBy(F.floor(F.col("place") / 8).alias("byte"))
+    held = held.agg(F.bit_or(F.shiftleft(F.lit(1), (F.col("place") % 8).cast("int"))).alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    bits[np.asarray(held["byte"])] = np.asarray(held["bits"])
+    shared = df.sparkSession.sparkContext.broadcast(bits)
+    return df.select(place.alias("filter_place"), "*").mapInArrow(lambda batches: _passing(batches, shared.value), df.schema)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the driver and all executors share for intermediate results.
 
