@@ -94,7 +94,7 @@ def _matches(docs: DataFrame, name: str, pattern: str, hint: str) -> DataFrame:
         (F.get("ends", k) - F.length(x)).alias("start"),
         F.get("ends", k).alias("end"),
         x.alias("value"),
-        F.lower(F.regexp_extract(F.right(F.get("gaps", k), F.lit(CONTEXT_REACH)), CONTEXT, 1)).alias("context"),
+        F.array_join(folded_words(F.lower(F.regexp_extract(F.right(F.get("gaps", k), F.lit(CONTEXT_REACH)), CONTEXT, 1))), " ").alias("context"),
     ))
     kind = "array<struct<start:bigint,end:bigint,value:string,context:string>>"
     spans = F.when(F.size("found") > 0, spans).otherwise(F.array().cast(kind))

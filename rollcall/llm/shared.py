@@ -90,7 +90,7 @@ def likely_matches(df: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """
     place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
     held = others.select(place.alias("place")).groupBy(F.floor(F.col("place") / 8).alias("byte"))
-    held = held.agg(F.bit_or(F.shiftleft(F.lit(1), (F.col("place") % 8).cast("int"))).alias("bits")).toArrow()
+    held = held.agg(F.bit_or(F.call_function("shiftleft", F.lit(1), (F.col("place") % 8).cast("int"))).alias("bits")).toArrow()
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
     bits[np.asarray(held["byte"])] = np.asarray(held["bits"])
     shared = df.sparkSession.sparkContext.broadcast(bits)
