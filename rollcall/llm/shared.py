@@ -20,7 +20,7 @@ WORD_BREAKS = " \t\n\x0b\f\r"
 # Bits of the filter that leaves out rows before a join; its size never depends on the data.
 FILTER_BITS = 1 << 26
 # Results that a memo keeps, and the longest text that it keeps one for.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 LONGEST_REMEMBERED = 64
 
 
