@@ -22,14 +22,10 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from rollcall.functions import strip_ws
-
-# Longest rule chain the resolution follows; a chain needs one level per rule.
-MAX_CHAIN = 10_000
-
-# Resolved mappings of up to this many rules are broadcast to the fact scan.
-MAX_BROADCAST_RULES = 2_000_000
+from rollcall.operators.common import materialize
 
 RENAMED_COLUMNS = ("venue", "player", "big_cash")
 
@@ -47,19 +43,16 @@ def _next_rules(rules: DataFrame) -> DataFrame:
     Returns ``league_id, rule_no, ptr``: ``ptr`` is that next rule, or the rule
     itself when none follows (the end of a chain points to itself).
     """
-    r, s = rules.alias("r"), rules.alias("s")
-    nexts = (
-        r.join(
-            s,
-            (F.col("r.league_id") == F.col("s.league_id"))
-            & (F.col("s.from_name") == F.col("r.to_name"))
-            & (F.col("s.rule_no") > F.col("r.rule_no")),
-            "left",
-        )
-        .groupBy(F.col("r.league_id").alias("league_id"), F.col("r.rule_no").alias("rule_no"))
-        .agg(F.min(F.col("s.rule_no")).alias("nxt"))
+    starts = rules.select("league_id", F.col("from_name").alias("name"), F.col("rule_no").alias("start"), F.lit(None).cast("int").alias("end"))
+    ends = rules.select("league_id", F.col("to_name").alias("name"), F.lit(None).cast("int").alias("start"), F.col("rule_no").alias("end"))
+    # Rules from and to one name stand in one ordered list, so that no pairs of them are formed.
+    later = (
+        Window.partitionBy("league_id", "name")
+        .orderBy(F.coalesce("start", "end"))
+        .rangeBetween(1, Window.unboundedFollowing)
     )
-    return nexts.select("league_id", "rule_no", F.coalesce("nxt", "rule_no").alias("ptr"))
+    nexts = starts.union(ends).withColumn("nxt", F.min("start").over(later)).filter("end is not null")
+    return nexts.select("league_id", F.col("end").alias("rule_no"), F.coalesce("nxt", "end").alias("ptr"))
 
 
 def _jump(current: DataFrame) -> DataFrame:
@@ -70,7 +63,7 @@ def _jump(current: DataFrame) -> DataFrame:
     )
 
 
-def _chain_ends(pointers: DataFrame, max_rounds: int = 32) -> DataFrame:
+def _chain_ends(pointers: DataFrame) -> DataFrame:
     """Pointer jumping until every pointer reaches the end of its chain.
 
     Each round takes two jumping steps, so after ``k`` rounds a pointer has
@@ -80,7 +73,7 @@ def _chain_ends(pointers: DataFrame, max_rounds: int = 32) -> DataFrame:
     pointer.
     """
     current = pointers.persist(StorageLevel.MEMORY_AND_DISK)
-    for _ in range(max_rounds):
+    while True:
         start = current.select("league_id", "rule_no", F.col("ptr").alias("__from"))
         jumped = (
             _jump(_jump(current))
@@ -91,10 +84,9 @@ def _chain_ends(pointers: DataFrame, max_rounds: int = 32) -> DataFrame:
         )
         moved = jumped.filter("__moved").limit(1).count()
         current.unpersist()
-        current = jumped.drop("__moved")
+        current = jumped
         if moved == 0:
             return current
-    raise RuntimeError(f"rename chains longer than 4**{max_rounds} rules")
 
 
 def alias_mapping(aliases: DataFrame) -> DataFrame:
@@ -110,42 +102,27 @@ def alias_mapping(aliases: DataFrame) -> DataFrame:
     starts = rules.groupBy("league_id", "from_name").agg(F.min("rule_no").alias("rule_no"))
     ends = _chain_ends(_next_rules(rules))
     last = rules.select("league_id", F.col("rule_no").alias("ptr"), "to_name")
-    return (
+    mapping = materialize(
         starts.join(ends, ["league_id", "rule_no"])
         .join(last, ["league_id", "ptr"])
-        .select("league_id", "from_name", "to_name")
+        .select("league_id", "from_name", "to_name"),
+        "alias_mapping",
     )
-
-
-def resolved_mapping(aliases: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_RULES):
-    """The resolved mapping, computed once, and whether it may be broadcast.
-
-    The mapping is small (one row per renamed name) but the recursive walk
-    that builds it runs several Spark jobs, so it is computed once and kept
-    (memory and disk) for every join that uses it; its exact row count is the
-    size check for the broadcast.
-    """
-    mapping = alias_mapping(aliases).select("league_id", "from_name", "to_name")
-    mapping = mapping.persist(StorageLevel.MEMORY_AND_DISK)
-    return mapping, mapping.count() <= max_broadcast_rows
+    ends.unpersist()
+    return mapping
 
 
 def rename_columns(
     df: DataFrame,
     mapping: DataFrame,
     columns: Sequence[str] = RENAMED_COLUMNS,
-    broadcast: bool = False,
 ) -> DataFrame:
     """Replace each listed column's value by its mapped name within its league.
 
-    One left equi-join per column on ``(league_id, value)``.  All joins use
-    the same mapping side, so with ``broadcast`` Spark ships it once and
-    reuses the broadcast for every column; otherwise the joins shuffle on the
-    name.
+    One left equi-join per column on ``(league_id, value)``.  All joins use the
+    same stored mapping, which Spark broadcasts once if its size allows.
     """
     m = mapping.select("league_id", "from_name", "to_name")
-    if broadcast:
-        m = F.broadcast(m)
     out = df
     for i, c in enumerate(columns):
         side = m.alias(f"__m{i}")
@@ -173,8 +150,7 @@ def rename_by_rules(
     df: DataFrame, aliases: DataFrame, columns: Sequence[str] = RENAMED_COLUMNS
 ) -> DataFrame:
     """Rename ``columns`` of ``df`` by the ordered rules of each row's league."""
-    mapping, small = resolved_mapping(aliases)
-    return rename_columns(df, mapping, columns, broadcast=small)
+    return rename_columns(df, alias_mapping(aliases), columns)
 
 
 def apply_aliases(roster: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -189,44 +165,76 @@ def apply_aliases(roster: DataFrame, aliases: DataFrame) -> DataFrame:
     return rename_by_rules(trimmed, aliases)
 
 
+def _follow(edges: DataFrame) -> DataFrame:
+    """Follow ``name -> next`` within each league until a name without an edge.
+
+    Returns ``league_id, name, next, steps, done``.  Each round doubles the steps taken.  Names
+    that are not done lead to a loop: once a round finishes none, no longer chain is left.
+    """
+    names = edges.select("league_id", F.col("name").alias("next"), F.lit(True).alias("goes_on")).distinct()
+    walks = edges.withColumn("steps", F.lit(1).cast("bigint")).join(names, ["league_id", "next"], "left")
+    walks = materialize(walks.select("league_id", "name", "next", "steps", F.col("goes_on").isNull().alias("done")), "name_walks")
+    left = walks.filter("not done").count()
+    while left:
+        hop = walks.select(
+            "league_id", F.col("name").alias("next"), F.col("next").alias("far"), F.col("steps").alias("more"), F.col("done").alias("far_done")
+        )
+        moved = walks.filter("not done").join(hop, ["league_id", "next"])
+        moved = moved.select("league_id", "name", F.col("far").alias("next"), (F.col("steps") + F.col("more")).alias("steps"), F.col("far_done").alias("done"))
+        walks = materialize(walks.filter("done").unionByName(moved), "name_walks")
+        before, left = left, walks.filter("not done").count()
+        if left == before:
+            break
+    return walks
+
+
+def _loops(edges: DataFrame) -> DataFrame:
+    """``league_id, name, length`` of the names on loops, from edges that all lead to one."""
+    ahead = edges
+    held, before = edges.count(), None
+    while held != before:
+        hop = ahead.select("league_id", F.col("name").alias("next"), F.col("next").alias("far"))
+        ahead = materialize(ahead.join(hop, ["league_id", "next"]).select("league_id", "name", F.col("far").alias("next")), "name_loops")
+        before, held = held, ahead.select("league_id", "next").distinct().count()
+    on_loop = ahead.select("league_id", F.col("next").alias("name")).distinct()
+    ring = materialize(edges.join(on_loop, ["league_id", "name"], "left_semi").withColumn("least", F.col("name")), "name_loops")
+    # After k rounds a name knows the least of the 2**k names from it on.
+    for _ in range(max(held, 1).bit_length()):
+        hop = ring.select("league_id", F.col("name").alias("next"), F.col("next").alias("far"), F.col("least").alias("other"))
+        ring = ring.join(hop, ["league_id", "next"]).select("league_id", "name", F.col("far").alias("next"), F.least("least", "other").alias("least"))
+        ring = materialize(ring, "name_loops")
+    lengths = ring.groupBy("league_id", "least").agg(F.count("*").alias("length"))
+    return ring.join(lengths, ["league_id", "least"]).select("league_id", "name", "length")
+
+
 def alias_closure(aliases: DataFrame) -> DataFrame:
     """Resolve the rules as a name graph: ``league_id, from_name, canonical, steps, cyclic``.
 
     Each name follows the rule with the highest ``rule_no`` among those that
     match it, until it reaches a name without a rule (``cyclic`` false) or a
     name it has already visited (``cyclic`` true, ``canonical`` is the first
-    name met twice).  Each name has at most one outgoing edge, so every walk is
-    a simple path that ends or closes a loop; visited names are carried along
-    the recursion to detect the loop.
+    name met twice).  Steps double from round to round, so the number of rounds grows
+    with the logarithm of the longest chain.
     """
     rules = distinct_rules(aliases).filter(F.col("from_name").isNotNull())
-    spark = aliases.sparkSession
-    edges = rules.groupBy("league_id", "from_name").agg(
-        F.max_by("to_name", "rule_no").alias("to_name")
+    edges = materialize(
+        rules.groupBy("league_id", F.col("from_name").alias("name")).agg(F.max_by("to_name", "rule_no").alias("next")),
+        "name_edges",
     )
-    walks = spark.sql(
-        f"""
-        WITH RECURSIVE walk(league_id, start, cur, steps, seen, looped)
-          MAX RECURSION LEVEL {MAX_CHAIN} AS (
-          SELECT league_id, from_name, from_name, 0, array(from_name), false FROM {{edges}}
-          UNION ALL
-          SELECT w.league_id, w.start, e.to_name, w.steps + 1,
-                 concat(w.seen, array(e.to_name)), array_contains(w.seen, e.to_name)
-          FROM walk w JOIN {{edges}} e ON e.league_id = w.league_id AND e.from_name = w.cur
-          WHERE NOT w.looped
+    walks = _follow(edges)
+    ended = walks.filter("done").select("league_id", "name", "next", "steps", F.lit(False).alias("cyclic"))
+    if not walks.filter("not done").isEmpty():
+        looping = materialize(edges.join(walks.filter("not done"), ["league_id", "name"], "left_semi"), "name_edges")
+        loops = materialize(_loops(looping), "name_loops")
+        around = loops.select("league_id", "name", F.col("name").alias("next"), F.col("length").alias("steps"), F.lit(True).alias("cyclic"))
+        tails = _follow(looping.join(loops, ["league_id", "name"], "left_anti"))
+        length = loops.select("league_id", F.col("name").alias("next"), "length")
+        tails = tails.join(length, ["league_id", "next"]).select(
+            "league_id", "name", "next", (F.col("steps") + F.col("length")).alias("steps"), F.lit(True).alias("cyclic")
         )
-        SELECT league_id, start AS from_name, max_by(cur, steps) AS canonical,
-               max(steps) AS steps, max(looped) AS cyclic
-        FROM walk GROUP BY league_id, start
-        """,
-        edges=edges,
-    )
-    return walks.select(
-        "league_id",
-        "from_name",
-        "canonical",
-        F.col("steps").cast("int").alias("steps"),
-        F.col("cyclic").cast("boolean").alias("cyclic"),
+        ended = ended.unionByName(around).unionByName(tails)
+    return ended.select(
+        "league_id", F.col("name").alias("from_name"), F.col("next").alias("canonical"), F.col("steps").cast("int").alias("steps"), "cyclic"
     )
 
 
@@ -234,7 +242,7 @@ def name_variants(roster: DataFrame, aliases: DataFrame) -> DataFrame:
     """Player texts of a league that collide once case and white space are ignored.
 
     The form of a text is the text stripped, inner white space runs collapsed
-    to one space, and lower-cased.  A text is reported when another distinct
+    to one space, and case-folded.  A text is reported when another distinct
     text of the league shares its form and no rename rule of the league starts
     from it: ``league_id, form, player, lines``.
     """
@@ -244,7 +252,7 @@ def name_variants(roster: DataFrame, aliases: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("lines"))
         .withColumn(
             "form",
-            F.lower(F.regexp_replace(strip_ws(F.col("player")), r"[ \t\n\r]+", " ")),
+            F.translate(F.lower(F.upper(F.regexp_replace(strip_ws(F.col("player")), r"[ \t\n\r]+", " "))), "ς", "σ"),
         )
     )
     crowded = (

@@ -1,45 +1,30 @@
-"""Helpers shared by the operators: join sizing, lineage cuts and report shapes."""
+"""Helpers shared by the operators: stored intermediate results and report shapes."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The folder that the driver and all executors share for intermediate results.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the side turns out to be large; beyond the bound the planner keeps its
-    shuffle join (with adaptive skew handling).
+    It is the session's checkpoint folder.  A session on one machine that names none
+    gets a temporary folder; a cluster must name one.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder configured for this session, if any."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    return spark.sparkContext.getCheckpointDir()
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage, for results many jobs reuse.
-
-    Uses a reliable checkpoint in the session's shared checkpoint folder, so
-    the data survives the loss of the executors that computed it.  Without a
-    configured folder it falls back to a memory-and-disk cache.
-    """
-    if checkpoint_root(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="rollcall-"))
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -48,12 +33,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     Used for tables a job writes to cut lineage or to stage streaming output;
     each call returns a new, unused path.
     """
-    root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder for this job"
-        )
-    return f"{root.rstrip('/')}/rollcall/{name}/{uuid.uuid4().hex}"
+    return f"{checkpoint_root(spark).rstrip('/')}/rollcall/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` to the shared folder and return it as read from there.
+
+    Cuts the lineage of results that many jobs reuse, survives lost executors, and lets
+    the planner choose joins by the stored size.  Each call computes ``df`` anew, so
+    later calls see changed inputs.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def count_report(

@@ -22,12 +22,8 @@ from rollcall.functions import (
     strip_ws,
 )
 from rollcall.operators.aliases import rename_by_rules
-from rollcall.operators.common import bounded_broadcast
 from rollcall.sources.tables import FACT_COLUMNS
 
-# Leagues carry a few settings per league; their table is broadcast up to this size.
-MAX_BROADCAST_LEAGUES = 500_000
-
 
 def clean_facts(roster: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
     """Roster lines -> facts ``league_id, game_date, venue, game_on, player, attend, eat, big_cash``.
@@ -49,8 +45,8 @@ def clean_facts(roster: DataFrame, aliases: DataFrame | None = None) -> DataFram
 
 
 def league_settings(leagues: DataFrame, *columns: str) -> DataFrame:
-    """``league_id`` plus the named settings, broadcast when the table is small."""
-    return bounded_broadcast(leagues.select("league_id", *columns), MAX_BROADCAST_LEAGUES)
+    """``league_id`` plus the named settings."""
+    return leagues.select("league_id", *columns)
 
 
 def timeframe_labels(game_date: str = "game_date", season_start: str = "season_start"):

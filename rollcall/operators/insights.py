@@ -23,8 +23,7 @@ from rollcall.functions import (
     played,
     strip_ws,
 )
-from rollcall.operators.common import bounded_broadcast
-from rollcall.operators.facts import MAX_BROADCAST_LEAGUES, league_settings, player_dates
+from rollcall.operators.facts import all_timeframes, league_settings, player_dates
 from rollcall.operators.reports import player_and_winner_rows
 
 FRAME = ("league_id", "timeframe")
@@ -171,8 +170,7 @@ def player_retention(t: DataFrame, leagues: DataFrame) -> DataFrame:
         F.sum(F.col("p") * (1 - F.col("c"))).alias("lost_players"),
     )
     cols = ["previous_players", "current_players", "returning", "new_players", "lost_players"]
-    ids = bounded_broadcast(leagues.select("league_id"), MAX_BROADCAST_LEAGUES)
-    out = ids.join(counts, "league_id", "left")
+    out = leagues.select("league_id").join(counts, "league_id", "left")
     return out.select(
         "league_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols]
     )
@@ -353,7 +351,7 @@ def unmatched_roster_names(f: DataFrame, members: DataFrame) -> DataFrame:
     return per_player.join(names, ["league_id", "player"], "left_anti")
 
 
-def member_engagement(t: DataFrame, members: DataFrame) -> DataFrame:
+def member_engagement(t: DataFrame, members: DataFrame, leagues: DataFrame) -> DataFrame:
     """Member attributes next to each member's attendance and wins.
 
     One row per member, league and timeframe: ``league_id, timeframe,
@@ -372,8 +370,7 @@ def member_engagement(t: DataFrame, members: DataFrame) -> DataFrame:
     people = members.select(
         "league_id", "member_id", strip_ws("display_name").alias("player"), "home_town"
     )
-    frames = t.select(*FRAME).distinct()
-    grid = people.join(frames, "league_id")
+    grid = people.join(all_timeframes(leagues), "league_id")
     return grid.join(per_name, [*FRAME, "player"], "left").select(
         *FRAME,
         "member_id",

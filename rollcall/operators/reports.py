@@ -26,8 +26,8 @@ from rollcall.functions import (
     played,
     strip_ws,
 )
-from rollcall.operators.common import bounded_broadcast, count_report, ranked
-from rollcall.operators.facts import MAX_BROADCAST_LEAGUES, all_timeframes, league_settings, with_zone
+from rollcall.operators.common import count_report, ranked
+from rollcall.operators.facts import all_timeframes, league_settings, with_zone
 
 FRAME = ("league_id", "timeframe")
 
@@ -101,9 +101,7 @@ def venue_exposure(
     Output: ``league_id, timeframe, player, exposure`` (plus ``label`` with a
     ``phrase``).
     """
-    chosen = bounded_broadcast(
-        venues.select("league_id", F.col("venue").alias("__chosen")), MAX_BROADCAST_LEAGUES
-    )
+    chosen = venues.select("league_id", F.col("venue").alias("__chosen"))
     rows = t.filter(attended()).join(chosen, "league_id").filter(
         F.col("venue") == F.col("__chosen")
     )
@@ -112,8 +110,7 @@ def venue_exposure(
 
 def _ratio_frame(counts: DataFrame, leagues: DataFrame, columns: list[str]) -> DataFrame:
     """Left-join counts onto every league and timeframe; missing counts are 0."""
-    frames = bounded_broadcast(all_timeframes(leagues), 3 * MAX_BROADCAST_LEAGUES)
-    out = frames.join(counts, list(FRAME), "left")
+    out = all_timeframes(leagues).join(counts, list(FRAME), "left")
     for c in columns:
         out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("long"))
     return out
@@ -296,7 +293,7 @@ def co_attendance(
     ``phrase``).
     """
     went = t.filter(attended())
-    anchor = bounded_broadcast(anchors.select("league_id", "anchor"), MAX_BROADCAST_LEAGUES)
+    anchor = anchors.select("league_id", "anchor")
     anchor_dates = (
         went.join(anchor, "league_id")
         .filter(F.col("player") == F.col("anchor"))

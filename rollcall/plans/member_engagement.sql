@@ -7,7 +7,7 @@ w AS (
   SELECT league_id, timeframe, big_cash AS player, count(DISTINCT game_date) AS wins
   FROM tf WHERE game_on = 'Yes' AND big_cash IS NOT NULL GROUP BY 1, 2, 3
 ),
-frames AS (SELECT DISTINCT league_id, timeframe FROM tf),
+frames AS (SELECT league_id, unnest(['Current Year', 'Previous Year', 'All Data']) AS timeframe FROM leagues),
 people AS (SELECT league_id, member_id, trim(display_name, ' ' || chr(9) || chr(10) || chr(13)) AS player, home_town FROM members)
 SELECT fr.league_id, fr.timeframe, p.member_id, p.player, p.home_town,
   coalesce(went.attended, 0)::BIGINT AS attended, coalesce(w.wins, 0)::BIGINT AS wins, went.last_attended

@@ -36,6 +36,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file-name pattern under which a stream finds a table, stored as one file or as a folder."""
+    path = table_path(data_dir, name)
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (path, "*.parquet") if files.getFileStatus(location).isDirectory() else (data_dir, f"{name}.parquet")
+
+
 def roster_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded weekly forms, one row per roster line."""
     return read_table(spark, data_dir, "roster_lines")

@@ -61,3 +61,29 @@ def test_name_variants_skip_names_with_a_rule(spark):
         for r in name_variants(df, season.aliases(spark, [("ann  lee", "Ann Lee")])).collect()
     }
     assert got == {"Ann Lee": ("ann lee", 2), " Ann Lee": ("ann lee", 1)}
+
+
+ALIAS_SCHEMA = "league_id bigint, rule_no int, from_name string, to_name string"
+
+
+def test_changed_rules_are_seen_within_a_session(spark, tmp_path):
+    path, answers = str(tmp_path / "aliases.parquet"), []
+    people = spark.createDataFrame([(1, "Jon", "Jon", "Hall")], "league_id bigint, player string, big_cash string, venue string")
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    for name in ("Jonathan", "Johnny"):
+        spark.createDataFrame([(1, 1, "Jon", name)], ALIAS_SCHEMA).write.mode("overwrite").parquet(path)
+        answers.append(apply_aliases(people, spark.read.parquet(path)).first().player)
+    assert answers == ["Jonathan", "Johnny"]
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached
+
+
+def test_closure_follows_long_chains_into_loops(spark):
+    chain = [(1, k, f"n{k}", f"n{k + 1}") for k in range(300)]
+    # A loop of three names that a tail of two leads into, and a name that maps to itself.
+    loop = [(2, 1, "t1", "t2"), (2, 2, "t2", "a"), (2, 3, "a", "b"), (2, 4, "b", "c"), (2, 5, "c", "a"), (2, 6, "s", "s")]
+    found = {(r.league_id, r.from_name): (r.canonical, r.steps, r.cyclic) for r in alias_closure(spark.createDataFrame(chain + loop, ALIAS_SCHEMA)).collect()}
+    assert len(found) == 306
+    assert all(found[1, f"n{k}"] == ("n300", 300 - k, False) for k in range(300))
+    assert {name: found[2, name] for name in ("t1", "t2", "a", "b", "c", "s")} == {
+        "t1": ("a", 5, True), "t2": ("a", 4, True), "a": ("a", 3, True), "b": ("b", 3, True), "c": ("c", 3, True), "s": ("s", 1, True)
+    }
