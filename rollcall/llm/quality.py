@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -109,13 +108,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", rows
     """Learn from at most ``rows`` labelled documents; without any, every document scores a half."""
     sample = labelled_sample(docs, labels, label, rows).toArrow()
     y = np.asarray(sample["label"].combine_chunks(), np.float64) if len(sample) else np.zeros(0)
-    tokens = [_TOKEN.findall(t.as_py() or "") for t in sample["text"]]
-    counts = Counter(t for doc in tokens for t in doc)
-    known = sorted((t for t, n in counts.items() if n >= LEAST_COUNT), key=lambda t: (-counts[t], t))[:VOCABULARY]
-    names = sorted({_shape(t) for t in counts} - set(known)) + known
+    seen: dict[str, int] = {}
+    docs_ids = [np.array([seen.setdefault(t, len(seen)) for t in _TOKEN.findall(text.as_py() or "")], np.int32) for text in sample["text"]]
+    counts = np.bincount(np.concatenate(docs_ids), minlength=len(seen)) if seen else np.zeros(0)
+    known = sorted((t for t, k in seen.items() if counts[k] >= LEAST_COUNT), key=lambda t: (-counts[seen[t]], t))[:VOCABULARY]
+    names = sorted({_shape(t) for t in seen} - set(known)) + known
     table = {t: k + 1 for k, t in enumerate(names)}
-    lookup = _rows(table)
-    ids = [np.array([lookup[t] for t in doc], np.int32) for doc in tokens]
+    row_of = np.array([table.get(t) or table[_shape(t)] for t in seen], np.int32)
+    del seen
+    ids = [row_of[i] for i in docs_ids]
 
     random = np.stack([np.zeros(DIMENSIONS), *map(_random_vector, names)])
     gap = np.zeros(REACH, np.int32)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import string
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from typing import Any
@@ -13,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.operators.common import checkpoint_root
+
 # White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
 WORD_BREAKS = " \t\n\x0b\f\r"
 
@@ -97,28 +98,12 @@ def likely_matches(df: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return df.select(place.alias("filter_place"), "*").mapInArrow(lambda batches: _passing(batches, shared.value), df.schema)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that the driver and all executors share for intermediate results.
-
-    It is the session's checkpoint folder.  A session on one machine that names
-    none gets a temporary folder; a cluster must name one.
-    """
-    context = spark.sparkContext
-    folder = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if folder:
-        return folder
-    if not context.master.startswith("local") or context.master.startswith("local-cluster"):
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rollcall-"))
-    return context.getCheckpointDir()
-
-
 class Scratch:
     """Tables written to the shared folder to cut lineage, so that lost executors cost little repeated work."""
 
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
-        self.folder = f"{shared_folder(spark)}/tables-{uuid.uuid4().hex}"
+        self.folder = f"{checkpoint_root(spark)}/tables-{uuid.uuid4().hex}"
         self.written: dict[int, str] = {}
 
     def write(self, df: DataFrame) -> DataFrame:
