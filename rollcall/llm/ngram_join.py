@@ -250,6 +250,9 @@ def near_duplicate_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> Dat
         .groupBy("set_key")
         .agg(F.min("doc_id").alias("first_id"), F.any_value("n_grams").alias("n_grams"), F.any_value("digests").alias("digests"))
     )
+    # The digests are most of both tables; only one copy of them stays on disk.
+    digested, profile = profile, scratch.write(profile.drop("digests"))
+    scratch.drop(digested)
     # Dealt once; the counts and the join below both read it so.
     digests = sets.select("set_key", F.explode("digests").alias("digest")).repartition("digest")
     shared = digests.groupBy("digest").agg(F.min("set_key").alias("b"), F.count("*").alias("n")).where("n > 1")
