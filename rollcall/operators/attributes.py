@@ -1,8 +1,7 @@
 """Member attribute reports: ranked leaderboards and per-group summaries.
 
 A leaderboard ranks the members of each league by one attribute and labels the
-value for display.  The ranking window partitions by league; a league's
-partition holds its member list (one row per member), never roster lines.
+value for display.
 """
 
 from __future__ import annotations
@@ -11,9 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from rollcall.functions import strip_ws
+from rollcall.operators.common import ranked
 
 
 def attribute_leaderboard(
@@ -33,12 +32,11 @@ def attribute_leaderboard(
         "player", strip_ws("display_name")
     )
     order = F.col(value).desc() if descending else F.col(value).asc()
-    w = Window.partitionBy("league_id").orderBy(order, F.col("player").asc(), F.col("member_id").asc())
     cols = ["league_id", "member_id", "player", value, *extra]
     if label is not None:
         rows = rows.withColumn("label", label)
         cols.append("label")
-    return rows.withColumn("position", F.row_number().over(w).cast("int")).select(*cols, "position")
+    return ranked(rows.select(*cols), ["league_id"], [order, F.col("player").asc(), F.col("member_id").asc()])
 
 
 def unit_label(value: str, singular: str, plural: str) -> Column:

@@ -76,8 +76,23 @@ def ranked(
 ) -> DataFrame:
     """Number rows 1, 2, ... in ``order`` within each ``partition`` group.
 
-    The window partitions by the report's group keys (league, timeframe), so
-    one group is one player list, never the raw facts.
+    The rows are dealt into ranges of that order and numbered within each range; the
+    numbers then move up by the rows that earlier ranges hold of the same group.  So a
+    group of any size is shared by many tasks.  The ranges are stored, as the numbers
+    and the counts must see the same ones.
     """
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return report.withColumn(name, F.row_number().over(w))
+    ranges = report.repartitionByRange(*partition, *order).withColumn("__range", F.spark_partition_id())
+    ranges = materialize(ranges, "ranges")
+    earlier = Window.partitionBy(*partition).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    held = ranges.groupBy("__range", *partition).count()
+    held = held.select(
+        *[F.col(c).alias(f"__of_{c}") for c in ("__range", *partition)],
+        F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("__before"),
+    )
+    same = [F.col(c).eqNullSafe(F.col(f"__of_{c}")) for c in ("__range", *partition)]
+    place = F.row_number().over(Window.partitionBy("__range", *partition).orderBy(*order))
+    return (
+        ranges.withColumn("__place", place)
+        .join(held, same)
+        .select(*report.columns, (F.col("__before") + F.col("__place")).cast("int").alias(name))
+    )

@@ -331,4 +331,4 @@ def ranked_attendance(t: DataFrame) -> DataFrame:
     """Attendance report with ``position`` in report order per league and timeframe."""
     return ranked(
         attendance_counts(t), list(FRAME), [F.col("attendance_count").desc(), F.col("player").asc()]
-    ).withColumn("position", F.col("position").cast("int"))
+    )

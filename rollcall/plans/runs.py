@@ -2,12 +2,14 @@
 
 ``report_set`` builds every named report from the stored tables;
 ``export_reports`` writes them, one dataset per report; ``weekly_run`` first
-merges newly arrived archives into the facts, validates the merged table and
-writes the reports only when no finding blocks them.
+merges newly arrived archives into the facts and validates the merged table.  It
+always writes its reports, but publishes them only when no finding blocks them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,30 @@ from rollcall.operators import validation as v
 from rollcall.operators.common import materialize, scratch_path
 from rollcall.sources import archives, sink, tables
 
+# The order of each written report; the others bring a position of their own.
+REPORT_ORDER = {
+    "raw_export": ("game_date", "venue", "player"),
+    "host_counts": ("-host_count", "venue"),
+    "win_counts": ("-cash_count", "player"),
+    "win_counts_outside": ("-cash_count", "player"),
+    "win_counts_inside": ("-cash_count", "player"),
+    "win_rate": ("-percentage_big_cash", "player"),
+    "last_win": ("-last_big_cash", "player"),
+    "hours_played": ("-hours", "player"),
+    "non_response_counts": ("-not_respond_count", "player"),
+    "avg_players_by_venue": ("-avg_player_count", "venue"),
+    "game_on_ratio": ("-pct_on", "league_id"),
+    "zone_ratio": ("-pct_outside", "league_id"),
+    "last_played": ("-last_played_date", "player"),
+    "eat_counts": ("-eat_count", "player"),
+    "venue_exposure": ("-exposure", "player"),
+    "co_attendance": ("-exposure", "player"),
+    "co_attendance_alt": ("-exposure", "player"),
+    "win_streaks": ("-wins", "start_date", "player"),
+    "attribute_summary": ("-people_count", "home_town"),
+    "player_season_summary": ("-attended", "player"),
+}
+
 
 def report_set(
     roster: DataFrame, leagues: DataFrame, aliases: DataFrame, members: DataFrame
@@ -75,8 +101,8 @@ def export_reports(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
         tables.aliases(spark, data_dir),
         tables.members(spark, data_dir),
     )
-    sink.write_reports(reports, out_dir)
-    return sink.written_summary(spark, out_dir, list(reports))
+    sink.write_reports(reports, out_dir, orders=REPORT_ORDER)
+    return sink.written_summary(spark, out_dir, reports)
 
 
 def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,33 +111,49 @@ def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_run(spark: SparkSession, data_dir: str, out_dir: str, block: bool = True) -> DataFrame:
-    """Archives in, reports out: merge, validate, then report unless blocked.
-
-    The merged fact table is written to ``out_dir/facts`` first; later stages
-    read it back, which also cuts the lineage of the archive parsing.  The
-    findings go to ``out_dir/findings``.  With ``block`` any finding stops the
-    run before the reports; the returned summary then lists the findings only.
+    """Archives in, reports out: merge, validate, report, and publish unless blocked.
+
+    Each run writes to a folder of its own below ``out_dir``: ``facts`` (the merged table,
+    which later stages read back), ``errors`` (archives and workbooks that give no
+    facts), ``findings`` and ``reports``.  The run is then entered in
+    ``out_dir/published``, unless ``block`` is set and there is any error or finding;
+    ``published_reports`` follows the latest entry.  Returns ``report, timeframe,
+    rows, published``; errors and findings are counted with the reports.
     """
+    run = f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex}"
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{run}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{run}/{name}")
+
     files = tables.form_files(spark, data_dir)
-    new_lines = archives.flatten_forms(archives.read_forms(files)).join(
-        files.select("path", "modified_at"), "path"
-    )
-    merged = loading.merge_new_forms(tables.roster_lines(spark, data_dir), new_lines)
-    merged.write.mode("overwrite").parquet(f"{out_dir}/facts")
-    roster = spark.read.parquet(f"{out_dir}/facts")
+    forms = archives.read_forms(files)
+    new_lines = archives.flatten_forms(forms).join(files.select("path", "modified_at"), "path")
+    roster = stored(loading.merge_new_forms(tables.roster_lines(spark, data_dir), new_lines), "facts")
+    errors = stored(archives.read_errors(files, forms), "errors")
     leagues = tables.leagues(spark, data_dir)
     aliases = tables.aliases(spark, data_dir)
-    findings = v.validate(roster, leagues, aliases)
-    findings.write.mode("overwrite").parquet(f"{out_dir}/findings")
-    findings = spark.read.parquet(f"{out_dir}/findings")
-    summary = findings.groupBy(F.lit("findings").alias("report"), F.col("rule").alias("timeframe")).agg(
-        F.count(F.lit(1)).cast("long").alias("rows")
-    )
-    if block and findings.take(1):
-        return summary
+    findings = stored(v.validate(roster, leagues, aliases), "findings")
     reports = report_set(roster, leagues, aliases, tables.members(spark, data_dir))
-    sink.write_reports(reports, f"{out_dir}/reports")
-    return summary.unionByName(sink.written_summary(spark, f"{out_dir}/reports", list(reports)))
+    sink.write_reports(reports, f"{run}/reports", orders=REPORT_ORDER)
+
+    published = not block or (errors.isEmpty() and findings.isEmpty())
+    if published:
+        entry = spark.range(1).select(F.lit(run).alias("run"), F.current_timestamp().alias("published_at"))
+        entry.write.mode("append").parquet(f"{out_dir.rstrip('/')}/published")
+    rows = F.count(F.lit(1)).cast("long").alias("rows")
+    summary = (
+        findings.groupBy(F.lit("findings").alias("report"), F.col("rule").alias("timeframe")).agg(rows)
+        .unionByName(errors.groupBy(F.lit("errors").alias("report"), F.lit(None).cast("string").alias("timeframe")).agg(rows))
+        .unionByName(sink.written_summary(spark, f"{run}/reports", reports))
+    )
+    return summary.withColumn("published", F.lit(published))
+
+
+def published_reports(spark: SparkSession, out_dir: str) -> str:
+    """The folder with the reports of the latest published run below ``out_dir``."""
+    runs = spark.read.parquet(f"{out_dir.rstrip('/')}/published")
+    return f"{runs.agg(F.max_by('run', 'published_at')).first()[0]}/reports"
 
 
 def weekly_stats_run(spark: SparkSession, data_dir: str) -> DataFrame:

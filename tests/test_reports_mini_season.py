@@ -162,7 +162,7 @@ def test_reports_written_and_read_back(spark, t, tmp_path):
     for name, df in reports.items():
         back = sink.read_report(spark, out, name).select(*df.columns)
         assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
-    summary = {(r["report"], r["timeframe"]): r["rows"] for r in sink.written_summary(spark, out, list(reports)).collect()}
+    summary = {(r["report"], r["timeframe"]): r["rows"] for r in sink.written_summary(spark, out, reports).collect()}
     assert summary[("attendance", "All Data")] == 4 and summary[("streaks", None)] == 2
 
 
