@@ -8,6 +8,8 @@ and "no winner" are real states rather than empty strings.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,27 +23,38 @@ from rollcall.functions import (
     played,
     strip_ws,
 )
-from rollcall.operators.aliases import rename_by_rules
+from rollcall.operators.aliases import RENAMED_COLUMNS, rename_by_rules
 from rollcall.sources.tables import FACT_COLUMNS
 
 
-def clean_facts(roster: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
+def clean_facts(
+    roster: DataFrame,
+    aliases: DataFrame | None = None,
+    columns: Sequence[str] = FACT_COLUMNS,
+    repeats: bool = False,
+) -> DataFrame:
     """Roster lines -> facts ``league_id, game_date, venue, game_on, player, attend, eat, big_cash``.
 
-    The de-duplication is the one full shuffle of the roster.  It keeps
-    Spark's map-side partial aggregation: should one line be copied a great
-    many times, the copies collapse in each map task before the exchange
-    instead of all landing in one reducer.  Filters that a report applies
-    afterwards on raw flags (``game_on``, ``attend``, ``eat``) are pushed below
-    the exchange into the Parquet scan by the optimizer.
+    A report that counts lines needs all columns, as they tell repeats from different
+    lines; the de-duplication is then a full shuffle of the roster.  Other reports name
+    the ``columns`` they use:
+
+    * Reports on games leave out the players.  The lines of a game collapse to one
+      in each map task, so that only games are shuffled and renamed.
+    * Reports on distinct dates, first or last dates of players give the same result
+      with ``repeats``, which spares the shuffle.
+
+    Filters that a report applies afterwards on raw flags (``game_on``, ``attend``,
+    ``eat``) are pushed into the Parquet scan by the optimizer.
     """
-    facts = roster.select(*FACT_COLUMNS).distinct()
-    facts = facts.withColumn("player", strip_ws("player")).withColumn(
-        "big_cash", strip_ws("big_cash")
-    )
-    if aliases is not None:
-        facts = rename_by_rules(facts, aliases)
-    return facts.filter(F.col("player").isNotNull())
+    facts = roster.filter(F.col("player").isNotNull()).select(*columns)
+    if not repeats:
+        facts = facts.distinct()
+    for name in [c for c in ("player", "big_cash") if c in columns]:
+        facts = facts.withColumn(name, strip_ws(name))
+    if aliases is None:
+        return facts
+    return rename_by_rules(facts, aliases, [c for c in RENAMED_COLUMNS if c in columns])
 
 
 def league_settings(leagues: DataFrame, *columns: str) -> DataFrame:

@@ -24,7 +24,7 @@ from rollcall.functions import (
     strip_ws,
 )
 from rollcall.operators.facts import all_timeframes, league_settings, player_dates
-from rollcall.operators.reports import player_and_winner_rows
+from rollcall.operators.reports import win_counts
 
 FRAME = ("league_id", "timeframe")
 
@@ -40,27 +40,25 @@ def _indexed_played_dates(f: DataFrame) -> DataFrame:
     return _date_index(f.filter(played()).select("league_id", "game_date").distinct())
 
 
-def player_season_summary(t: DataFrame, leagues: DataFrame) -> DataFrame:
+def player_season_summary(t: DataFrame, leagues: DataFrame, games: DataFrame | None = None) -> DataFrame:
     """One line per league, timeframe and player with any fact row.
 
     ``attended, wins, win_pct, hours, meals, no_reply, last_attended``: wins
     are distinct played dates the player won (attending or not); ``win_pct``
-    is NULL without attendance.  All figures come from one aggregation over
-    the player and winner copies of each fact row.
+    is NULL without attendance.  Wins are counted on ``games`` (timeframe-tagged facts
+    without players), or on ``t`` if none are given.
     """
-    rows = player_and_winner_rows(t)
-    line = F.col("as_player")
-    went = line & known(attended())
-    per_name = rows.groupBy(*FRAME, F.col("name").alias("player")).agg(
-        F.count(F.when(line, F.lit(1))).alias("__lines"),
-        F.count(F.when(went, F.lit(1))).cast("long").alias("attended"),
-        F.count(F.when(went & known(ate()), F.lit(1))).cast("long").alias("meals"),
-        F.count_distinct(F.when(line & known(no_reply()), F.col("game_date"))).cast("long").alias("no_reply"),
-        F.max(F.when(went, F.col("game_date"))).alias("last_attended"),
-        F.count_distinct("won").cast("long").alias("wins"),
-    )
+    per_player = t.groupBy(*FRAME, "player").agg(
+        F.count(F.when(attended(), F.lit(1))).cast("long").alias("attended"),
+        F.count(F.when(attended() & ate(), F.lit(1))).cast("long").alias("meals"),
+        F.count_distinct(F.when(no_reply(), F.col("game_date"))).cast("long").alias("no_reply"),
+        F.max(F.when(attended(), F.col("game_date"))).alias("last_attended"),
+    )
+    wins = win_counts(t if games is None else games)
+    per_player = per_player.join(wins, [*FRAME, "player"], "left")
+    per_player = per_player.withColumn("wins", F.coalesce(F.col("cash_count"), F.lit(0)).cast("long"))
     hours = league_settings(leagues, "hours_per_game")
-    out = per_name.filter(F.col("__lines") > 0).join(hours, "league_id", "left")
+    out = per_player.join(hours, "league_id", "left")
     return out.select(
         *FRAME,
         "player",
@@ -351,33 +349,34 @@ def unmatched_roster_names(f: DataFrame, members: DataFrame) -> DataFrame:
     return per_player.join(names, ["league_id", "player"], "left_anti")
 
 
-def member_engagement(t: DataFrame, members: DataFrame, leagues: DataFrame) -> DataFrame:
+def member_engagement(
+    t: DataFrame, members: DataFrame, leagues: DataFrame, games: DataFrame | None = None
+) -> DataFrame:
     """Member attributes next to each member's attendance and wins.
 
     One row per member, league and timeframe: ``league_id, timeframe,
     member_id, player, home_town, attended, wins, last_attended``.  Members
     are matched to roster names by their trimmed display name; a member with
     no matching fact row gets zeros and a NULL date.  Wins are distinct played
-    dates the member won.
+    dates the member won, counted on ``games`` (timeframe-tagged facts without players),
+    or on ``t`` if none are given.
     """
-    rows = player_and_winner_rows(t)
-    went = F.col("as_player") & known(attended())
-    per_name = rows.groupBy(*FRAME, F.col("name").alias("player")).agg(
-        F.count(F.when(went, F.lit(1))).cast("long").alias("attended"),
-        F.max(F.when(went, F.col("game_date"))).alias("last_attended"),
-        F.count_distinct("won").cast("long").alias("wins"),
+    seen = t.filter(attended()).groupBy(*FRAME, "player").agg(
+        F.count(F.lit(1)).alias("attended"), F.max("game_date").alias("last_attended")
     )
+    wins = win_counts(t if games is None else games)
     people = members.select(
         "league_id", "member_id", strip_ws("display_name").alias("player"), "home_town"
     )
     grid = people.join(all_timeframes(leagues), "league_id")
-    return grid.join(per_name, [*FRAME, "player"], "left").select(
+    figures = grid.join(seen, [*FRAME, "player"], "left").join(wins, [*FRAME, "player"], "left")
+    return figures.select(
         *FRAME,
         "member_id",
         "player",
         "home_town",
         F.coalesce(F.col("attended"), F.lit(0)).cast("long").alias("attended"),
-        F.coalesce(F.col("wins"), F.lit(0)).cast("long").alias("wins"),
+        F.coalesce(F.col("cash_count"), F.lit(0)).cast("long").alias("wins"),
         "last_attended",
     )
 

@@ -20,7 +20,6 @@ from rollcall.functions import (
     ate,
     attended,
     days_and_hours,
-    known,
     no_reply,
     percentage,
     played,
@@ -204,66 +203,24 @@ def last_win(f: DataFrame) -> DataFrame:
     )
 
 
-def player_and_winner_rows(t: DataFrame) -> DataFrame:
-    """Each fact row once under its player and once under its winner.
-
-    ``league_id, timeframe, game_date, name, as_player, won``: ``as_player``
-    marks the player copy (with its ``attend``, ``eat`` and ``game_on``);
-    ``won`` holds the date on the winner copy of a played game.  Grouping by
-    ``name`` then yields per-player and per-winner figures in one aggregation
-    over one scan, instead of two scans joined afterwards.
-    """
-    won = F.when(played() & F.col("big_cash").isNotNull(), F.col("game_date"))
-    copies = F.array(
-        F.struct(
-            F.col("player").alias("name"),
-            F.lit(True).alias("as_player"),
-            F.lit(None).cast("date").alias("won"),
-        ),
-        F.struct(
-            F.col("big_cash").alias("name"),
-            F.lit(False).alias("as_player"),
-            won.alias("won"),
-        ),
-    )
-    return (
-        t.select(*FRAME, "game_date", "game_on", "attend", "eat", F.explode(copies).alias("c"))
-        .select(
-            *FRAME,
-            "game_date",
-            "game_on",
-            "attend",
-            "eat",
-            F.col("c.name").alias("name"),
-            F.col("c.as_player").alias("as_player"),
-            F.col("c.won").alias("won"),
-        )
-        .filter(F.col("name").isNotNull() & (F.col("as_player") | F.col("won").isNotNull()))
-    )
-
-
-def win_rate(t: DataFrame) -> DataFrame:
+def win_rate(t: DataFrame, games: DataFrame | None = None) -> DataFrame:
     """Wins as a percentage of attended games.
 
     ``league_id, timeframe, player, attend_count, big_cash_count,
     percentage_big_cash``.  Attendance drives the rows: a winner who never
     attended is dropped, a player who never won shows 0, and a win while
-    absent still counts, so the rate can pass 100.  Attendance and wins come
-    from one aggregation over player and winner copies of each row.
+    absent still counts, so the rate can pass 100.  Wins are counted on ``games``
+    (timeframe-tagged facts without players), or on ``t`` if none are given.
     """
-    rows = player_and_winner_rows(t)
-    went = F.col("as_player") & known(attended())
-    per_name = rows.groupBy(*FRAME, F.col("name").alias("player")).agg(
-        F.count(F.when(went, F.lit(1))).cast("long").alias("attend_count"),
-        F.count_distinct("won").cast("long").alias("big_cash_count"),
-    )
-    return per_name.filter(F.col("attend_count") > 0).select(
+    wins = win_counts(t if games is None else games)
+    report = attendance_counts(t).join(wins, [*FRAME, "player"], "left")
+    report = report.select(
         *FRAME,
         "player",
-        "attend_count",
-        "big_cash_count",
-        percentage("big_cash_count", "attend_count").alias("percentage_big_cash"),
+        F.col("attendance_count").alias("attend_count"),
+        F.coalesce(F.col("cash_count"), F.lit(0)).cast("long").alias("big_cash_count"),
     )
+    return report.withColumn("percentage_big_cash", percentage("big_cash_count", "attend_count"))
 
 
 def avg_players_by_venue(t: DataFrame) -> DataFrame:

@@ -29,11 +29,34 @@ def facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.clean_facts(tables.roster_lines(spark, data_dir), tables.aliases(spark, data_dir))
 
 
+def games(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The distinct games by league, date, ``game_on`` and the named ``columns`` of the form's header."""
+    roster, aliases = tables.roster_lines(spark, data_dir), tables.aliases(spark, data_dir)
+    return fx.clean_facts(roster, aliases, ["league_id", "game_date", "game_on", *columns])
+
+
+def replies(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Each player's replies, repeated lines included, for reports that repeats cannot change."""
+    roster, aliases = tables.roster_lines(spark, data_dir), tables.aliases(spark, data_dir)
+    columns = ["league_id", "game_date", "game_on", "player", "attend", *columns]
+    return fx.clean_facts(roster, aliases, columns, repeats=True)
+
+
 def timeframed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned facts tagged with each timeframe they fall in."""
     return fx.with_timeframes(facts(spark, data_dir), tables.leagues(spark, data_dir))
 
 
+def timeframed_games(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``games`` tagged with each timeframe they fall in."""
+    return fx.with_timeframes(games(spark, data_dir, *columns), tables.leagues(spark, data_dir))
+
+
+def timeframed_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``replies`` tagged with each timeframe they fall in."""
+    return fx.with_timeframes(replies(spark, data_dir), tables.leagues(spark, data_dir))
+
+
 def _board(df: DataFrame, measure: str, name: str) -> DataFrame:
     return df.orderBy(*tf_order(), F.col(measure).desc(), F.col(name).asc_nulls_first())
 
@@ -55,7 +78,7 @@ def with_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct game header among the cleaned facts."""
-    return fx.distinct_games(facts(spark, data_dir))
+    return fx.distinct_games(games(spark, data_dir, "venue", "big_cash"))
 
 
 def attendance_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,24 +93,24 @@ def ranked_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosting leaderboard: played dates per venue."""
-    return _board(rp.host_counts(timeframed(spark, data_dir)), "host_count", "venue")
+    return _board(rp.host_counts(timeframed_games(spark, data_dir, "venue")), "host_count", "venue")
 
 
 def win_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Winner leaderboard: played dates won per player."""
-    return _board(rp.win_counts(timeframed(spark, data_dir)), "cash_count", "player")
+    return _board(rp.win_counts(timeframed_games(spark, data_dir, "big_cash")), "cash_count", "player")
 
 
 def win_counts_outside(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wins at venues outside the home area."""
-    t = timeframed(spark, data_dir)
+    t = timeframed_games(spark, data_dir, "venue", "big_cash")
     report = rp.win_counts(t, tables.leagues(spark, data_dir), zone="outside")
     return _board(report, "cash_count", "player")
 
 
 def win_counts_inside(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wins at venues inside the home area, blank venues included."""
-    t = timeframed(spark, data_dir)
+    t = timeframed_games(spark, data_dir, "venue", "big_cash")
     report = rp.win_counts(t, tables.leagues(spark, data_dir), zone="inside")
     return _board(report, "cash_count", "player")
 
@@ -100,7 +123,7 @@ def hours_played(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def non_response_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Played weeks on which a rostered player left the attending reply blank."""
-    return _board(rp.non_response_counts(timeframed(spark, data_dir)), "not_respond_count", "player")
+    return _board(rp.non_response_counts(timeframed_replies(spark, data_dir)), "not_respond_count", "player")
 
 
 def eat_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,31 +141,31 @@ def venue_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_on_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Played versus called-off dates per league and timeframe."""
-    report = rp.game_on_ratio(timeframed(spark, data_dir), tables.leagues(spark, data_dir))
+    report = rp.game_on_ratio(timeframed_games(spark, data_dir), tables.leagues(spark, data_dir))
     return report.orderBy(*tf_order())
 
 
 def zone_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Played dates inside versus outside the home area per league and timeframe."""
-    report = rp.zone_ratio(timeframed(spark, data_dir), tables.leagues(spark, data_dir))
+    report = rp.zone_ratio(timeframed_games(spark, data_dir, "venue"), tables.leagues(spark, data_dir))
     return report.orderBy(*tf_order())
 
 
 def last_played(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest attended game per player, oldest first."""
-    report = rp.last_played(timeframed(spark, data_dir))
+    report = rp.last_played(timeframed_replies(spark, data_dir))
     return report.orderBy(*tf_order(), F.col("last_played_date").asc(), "player")
 
 
 def last_win(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest win per winner over all data, newest first."""
-    report = rp.last_win(facts(spark, data_dir))
+    report = rp.last_win(games(spark, data_dir, "big_cash"))
     return report.orderBy("league_id", F.col("last_big_cash").desc(), "player")
 
 
 def win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wins as a percentage of attended games."""
-    report = rp.win_rate(timeframed(spark, data_dir))
+    report = rp.win_rate(timeframed(spark, data_dir), timeframed_games(spark, data_dir, "big_cash"))
     return report.orderBy(
         *tf_order(), F.col("percentage_big_cash").desc(), F.col("attend_count").desc(), "player"
     )
@@ -172,17 +195,17 @@ def co_attendance_alt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back-to-back champions: runs of consecutive games won by one player."""
-    report = st.win_streaks(facts(spark, data_dir))
+    report = st.win_streaks(games(spark, data_dir, "big_cash"))
     return report.orderBy("league_id", "start_date", "player")
 
 
 def win_streaks_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back-to-back champions where a week without a game ends the run."""
-    report = st.win_streaks(facts(spark, data_dir), max_gap_days=7)
+    report = st.win_streaks(games(spark, data_dir, "big_cash"), max_gap_days=7)
     return report.orderBy("league_id", "start_date", "player")
 
 
 def attendance_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's longest run of consecutive played games attended."""
-    report = st.attendance_streaks(facts(spark, data_dir))
+    report = st.attendance_streaks(replies(spark, data_dir))
     return report.orderBy("league_id", F.col("longest_run").desc(), "player")
