@@ -34,6 +34,8 @@ CONTEXT_REACH = 200
 LEAST_SEEDS = 3
 LEAST_SCORE = 0.6
 ROUNDS = 3
+# One in so many documents is searched first for patterns that occur too often.
+FIRST_PART = 16
 # Entries summed up at a time, so that long lists take no quadratic time.
 CHUNK = 256
 
@@ -116,26 +118,38 @@ def _pair(first: Column, second: Column) -> Column:
     return F.xxhash64(first, second)
 
 
+def _occurrences(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``patterns`` (pattern, most) that occur in ``docs``, with how often they do as ``total``."""
+    lowered = docs.select(folded_words(F.lower("text")).alias("words")).where(F.size("words") > 1)
+    pairs = F.transform(F.sequence(F.lit(0), F.size("words") - 2), lambda k: _pair(F.get("words", k), F.get("words", k + 1)))
+    pairs = lowered.select(F.explode(pairs).alias("pattern"))
+    return pairs.join(patterns, "pattern").groupBy("pattern", "most").agg(F.count("*").alias("total"))
+
+
 def _patterns(seeds: DataFrame, candidates: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
     """(context, kind) of the patterns that lead to identifiers.
 
-    ``seeds`` has context, value and kind, ``candidates`` context and value.
+    ``seeds`` has context, value and kind, ``candidates`` context and value.  Patterns that
+    could not reach the least score if all their instances were identifiers take no part.
     """
     seeds = seeds.where("context != ''").withColumn("pattern", _pair(*[F.get(folded_words(F.col("context")), k) for k in (0, 1)]))
     known = seeds.groupBy("pattern").agg(F.countDistinct("value").alias("seeds"), F.min_by("context", "context").alias("context"), F.mode("kind", True).alias("kind"))
     known = scratch.write(known.where(F.col("seeds") >= LEAST_SEEDS))
-    # How often each pattern occurs in the corpus, whatever follows it.
-    lowered = docs.select(folded_words(F.lower("text")).alias("words"))
-    pairs = F.transform(F.sequence(F.lit(0), F.size("words") - 2), lambda k: _pair(F.get("words", k), F.get("words", k + 1)))
-    pairs = lowered.where(F.size("words") > 1).select(F.explode(pairs).alias("pattern"))
-    totals = scratch.write(pairs.join(known.select("pattern"), "pattern").groupBy("pattern").agg(F.count("*").alias("total")))
-
     edges = seeds.select("pattern", "value", F.lit(1.0).alias("trust")).union(
         candidates.where("context != ''").select(
             _pair(*[F.get(folded_words(F.col("context")), k) for k in (0, 1)]).alias("pattern"), "value", F.lit(0.0).alias("trust")
         )
     )
     edges = scratch.write(edges.join(known.select("pattern"), "pattern").groupBy("pattern", "value").agg(F.count("*").alias("n"), F.max("trust").alias("trust")))
+    # How often each pattern occurs in the corpus, whatever follows it.  Everyday phrases occur too often
+    # in a part of the corpus already, and need no count over all of it.
+    possible = edges.groupBy("pattern").agg(F.sum("n").alias("most"))
+    part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(FIRST_PART)) == 0)
+    often = _occurrences(part, possible).where(F.col("most") < LEAST_SCORE * (F.col("total") + 1))
+    possible = scratch.write(possible.join(often, "pattern", "left_anti"))
+    totals = _occurrences(docs, possible).where(F.col("most") >= LEAST_SCORE * (F.col("total") + 1))
+    totals = scratch.write(totals.select("pattern", "total"))
+
     trusted = edges
     for _ in range(ROUNDS):
         scores = trusted.groupBy("pattern").agg(F.sum(F.col("n") * F.col("trust")).alias("hits")).join(totals, "pattern")
