@@ -4,9 +4,9 @@ The sets form a sparse matrix of documents by n-grams.  Its product with its own
 transpose holds the overlap of every two documents, but only overlaps above a
 bound given by the two sizes matter.  Two steps keep the product small:
 
-* The columns are dealt into blocks, one more than the number of n-grams in which
-  two linked documents of that size may differ.  Linked documents then agree
-  on at least one whole block, so only documents that share a block's digest, and
+* The columns are dealt into blocks, so that a document fills more of them than the number
+  of n-grams in which it may differ from a linked one.  Linked documents then agree
+  on at least one filled block, so only documents that share a block's digest, and
   those connected through such documents, are multiplied.
 * The product of such a group runs over tiles of bounded size.  It adds up overlap
   counts column block by column block and drops pairs that can no longer reach
@@ -76,30 +76,38 @@ def _set_keys(mixed: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def _digests(grams: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For sets laid end to end: a key of each set, all block digests, and the number of digests of each set.
 
-    A set gives the digests of its own size class and of the next larger one.
+    A set gives the digests of its own size class, for linked sets of the next smaller one, and
+    those of the next larger class, for all others.  Empty blocks have no digest, as unrelated sets
+    share them.  A set is dealt anew until it fills more blocks than it may differ in from a linked
+    set.  Of two linked sets, the one that is done first then shares a filled block with the other.
     """
     mixed = _mix(grams.view(np.uint64))
     keys = _set_keys(mixed, sizes)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     ends = _size_classes(percent, 1 << int(sizes.max(initial=1)).bit_length())
     own = np.searchsorted(ends, sizes, "right") - 1
-    digests, owners = [], []
-    for of_class in (own, own + 1):
+    digests, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for of_class, partner in ((own, ends[own] - 1), (own + 1, sizes * 100 // percent)):
         largest = ends[np.minimum(of_class + 1, len(ends) - 1)] - 1
-        blocks = (2 * largest * (100 - percent)) // (100 + percent) + 1
-        blocks[sizes == 0] = 0
-        first = np.cumsum(blocks) - blocks
-        place = first[owner] + (mixed % np.maximum(blocks, 1)[owner].astype(np.uint64)).astype(np.int64)
-        order = np.argsort(place, kind="stable")
-        held, at = np.unique(place[order], return_index=True)
-        total = np.zeros(int(blocks.sum()), np.uint64)
-        if len(held):
-            total[held] = np.add.reduceat(_mix(mixed[order] + np.uint64(1)), at)
-        block_owner = np.repeat(np.arange(len(sizes)), blocks)
-        number = np.arange(len(total)) - first[block_owner]
-        label = of_class[block_owner].astype(np.uint64) * np.uint64(1 << 32) + number.astype(np.uint64)
-        digests.append(_mix(total ^ _mix(label + np.uint64(1))))
-        owners.append(block_owner)
+        least = (2 * largest * (100 - percent)) // (100 + percent) + 1
+        differing = (sizes + np.minimum(partner, largest)) * (100 - percent) // (100 + percent)
+        open_sets, deal = sizes > 0, 0
+        while open_sets.any():
+            dealt = open_sets[owner]
+            of_gram, members = owner[dealt], mixed[dealt]
+            blocks = np.where(open_sets, least * (4 + deal) // 4, 0)
+            first = np.cumsum(blocks) - blocks
+            spread = _mix(members + np.uint64(deal)) if deal else members
+            place = first[of_gram] + (spread % blocks[of_gram].astype(np.uint64)).astype(np.int64)
+            order = np.argsort(place, kind="stable")
+            filled, at = np.unique(place[order], return_index=True)
+            total = np.add.reduceat(_mix(members[order] + np.uint64(1)), at)
+            block_owner = of_gram[order][at]
+            label = (of_class[block_owner] + (deal << 16)).astype(np.uint64) * np.uint64(1 << 32) + (filled - first[block_owner]).astype(np.uint64)
+            digests.append(_mix(total ^ _mix(label + np.uint64(1))))
+            owners.append(block_owner)
+            open_sets &= np.bincount(block_owner, minlength=len(sizes)) <= differing
+            deal += 1
     owners_all = np.concatenate(owners)
     order = np.argsort(owners_all, kind="stable")
     return keys.view(np.int64), np.concatenate(digests)[order].view(np.int64), np.bincount(owners_all, minlength=len(sizes))
