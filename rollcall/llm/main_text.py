@@ -36,6 +36,8 @@ BATCH_BLOCKS = 20_000
 # Elements that do not end a block, that hold no text for readers, and that have no end tag.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 SILENT = frozenset("head title script style noscript template svg math iframe object select textarea".split())
+# Elements that can stand in a head; any other one ends it, as its end tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Words in tag names, classes and ids that mark main text, and those that mark the rest of a page.
 MAIN = frozenset("article main post content story entry".split())
@@ -71,7 +73,12 @@ class Blocks(HTMLParser):
             self.found.append((text, names, min(self.linked / len(text), 1.0)))
         self.parts, self.linked = [], 0
 
+    def in_head(self) -> bool:
+        return bool(self.open) and self.open[-1][0] == "head"
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or (self.in_head() and tag not in IN_HEAD):
+            self.handle_endtag("head")
         if tag not in INLINE:
             self.end_block()
             if tag == "p" and any(t == "p" for t, _ in self.open):
@@ -102,6 +109,8 @@ class Blocks(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if self.in_head() and data.strip():
+            self.handle_endtag("head")
         if not self.silent:
             self.parts.append(data)
             self.linked += len(data) * (self.links > 0)
