@@ -11,9 +11,12 @@ from rollcall.llm.packing import packed_digests
 from rollcall.llm.personal_data import personal_data_report
 from rollcall.llm.quality import held_out_quality
 from rollcall.llm.quality_rules import judge_quality
+from rollcall.llm.token_alignment import alignment_report
+from rollcall.llm.token_files import stored_token_digests
 from rollcall.llm.toxicity import held_out_toxicity
 from rollcall.llm.url_filter import judge_urls
 from rollcall.llm.vector_dedup import near_duplicate_vectors
+from rollcall.operators.common import scratch_path
 from rollcall.sources.tables import read_table
 
 
@@ -65,3 +68,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where personal data stands in every document."""
     return personal_data_report(read_table(spark, data_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document."""
+    return alignment_report(read_table(spark, data_dir, "documents"))
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in token files, written to the shared folder and read back."""
+    return stored_token_digests(read_table(spark, data_dir, "documents"), scratch_path(spark, "token_files"))

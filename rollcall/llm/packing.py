@@ -21,11 +21,11 @@ from pyspark.sql.window import Window
 from rollcall.llm.shared import Memo, Scratch
 
 # White space as the tokenizer's split pattern means it.
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Spans that the tokenizer never joins: a Latin word before a mark other than an apostrophe or before
 # white space, any other run of characters, each with one space before it, or white space between words.
 _LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
-_CHUNK = re.compile(f" ?[{_LATIN}]++(?=[!-&(-/:-@{_SPACE}|]|$)| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
+_CHUNK = re.compile(f" ?[{_LATIN}]++(?=[!-&(-/:-@{SPACE}|]|$)| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 # Pieces ranked together.
 RANKED = 50_000
 # Bytes of token ids returned at a time.

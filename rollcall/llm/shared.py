@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
 
 import numpy as np
@@ -37,13 +37,33 @@ class Memo(dict):
 
     def __missing__(self, word: str) -> Any:
         result = self.function(word)
-        if len(word) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED + len(self.fixed):
-                self.clear()
-                self.update(self.fixed)
-            self[word] = result
+        self.learn([word], [result])
         return result
 
+    def learn(self, found: Iterable[str], results: Iterable[Any]) -> None:
+        """Keep results that were computed elsewhere, but for those of very long words."""
+        for word, result in zip(found, results, strict=True):
+            if len(word) <= LONGEST_REMEMBERED:
+                if len(self) >= REMEMBERED + len(self.fixed):
+                    self.clear()
+                    self.update(self.fixed)
+                self[word] = result
+
+
+def text_groups(batches: Iterator[pa.RecordBatch], characters: int) -> Iterator[tuple[list[int | None], list[str]]]:
+    """The ids and texts of batches, in groups of about so many characters; a null text is empty."""
+    ids, texts, held = [], [], 0
+    for batch in batches:
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            ids.append(doc_id)
+            texts.append(text.as_py() or "")
+            held += len(texts[-1])
+            if held >= characters:
+                yield ids, texts
+                ids, texts, held = [], [], 0
+    if ids:
+        yield ids, texts
+
 
 def words(text: Column) -> Column:
     """The words of a text in order; none for a null text."""
@@ -104,18 +124,19 @@ class Scratch:
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
         self.folder = f"{checkpoint_root(spark)}/tables-{uuid.uuid4().hex}"
-        self.written: dict[int, str] = {}
+        self.written: dict[int, tuple[DataFrame, str]] = {}
 
     def write(self, df: DataFrame) -> DataFrame:
         """Write a table and return it as read from storage."""
-        path = f"{self.folder}/{len(self.written)}"
+        path = f"{self.folder}/{uuid.uuid4().hex}"
         df.write.parquet(path)
         stored = self.spark.read.schema(df.schema).parquet(path)
-        self.written[id(stored)] = path
+        # The table is kept with its path: while it lives, no other object can have its id.
+        self.written[id(stored)] = stored, path
         return stored
 
     def drop(self, stored: DataFrame) -> None:
         """Remove a table that this object wrote and that nothing reads any more."""
         jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.written[id(stored)])
+        path = jvm.org.apache.hadoop.fs.Path(self.written.pop(id(stored))[1])
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
