@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -51,8 +52,14 @@ class ByteIds:
         return b"".join(map(self.chunks.__getitem__, _CHUNK.findall(text)))
 
 
+@lru_cache(1)
+def byte_ids(tokenizer: bytes) -> ByteIds:
+    """The encoder of a tokenizer; a Python worker keeps it, with the chunks it knows, from task to task."""
+    return ByteIds(tokenizer)
+
+
 def _piece_batches(batches: Iterator[pa.RecordBatch], tokenizer: bytes, length: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder, end = ByteIds(tokenizer), np.array([end_id], "<u4").tobytes()
+    encoder, end = byte_ids(tokenizer), np.array([end_id], "<u4").tobytes()
     names = ["doc_id", "piece", "start", "length", "ids"]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
 

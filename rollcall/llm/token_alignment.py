@@ -20,6 +20,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -135,6 +136,12 @@ class Aligner:
                 yield Aligned(";".join(groups), b"".join(direct), b"".join(others), sum(n_a), sum(n_b))
 
 
+@lru_cache(1)
+def aligner_of(tokenizer: bytes, model: bytes) -> Aligner:
+    """The aligner of two tokenizers; a Python worker keeps it, with the spans it knows, from task to task."""
+    return Aligner(tokenizer, model)
+
+
 # Characters of texts aligned at a time.
 TEXT_GROUP = 1_000_000
 # Characters of group texts returned at a time.
@@ -148,7 +155,7 @@ def _lists(rows: list[bytes], dtype: str) -> pa.ListArray:
 
 
 def _aligned_batches(batches: Iterator[pa.RecordBatch], tokenizer: bytes, model: bytes, digest: bool) -> Iterator[pa.RecordBatch]:
-    aligner, nothing = Aligner(tokenizer, model), Aligned("", b"", b"", 0, 0)
+    aligner, nothing = aligner_of(tokenizer, model), Aligned("", b"", b"", 0, 0)
     ids, rows, held = [], [], 0
 
     def packed() -> pa.RecordBatch:
@@ -246,7 +253,7 @@ def alignment_report(docs: DataFrame, tokenizer_file: str | None = None, model_f
     spark = docs.sparkSession
     aligned = Scratch(spark).write(aligned_tokens(docs, tokenizer_file, model_file, digest=True))
     counts = link_counts(aligned)
-    same = np.array(Aligner(_read(tokenizer_file, "byte_bpe_50k.json"), _read(model_file, "piece_bpe_32k.model")).same)
+    same = np.array(aligner_of(_read(tokenizer_file, "byte_bpe_50k.json"), _read(model_file, "piece_bpe_32k.model")).same)
     of_b = same[counts[0]], counts[2] & 0xFFFFFFFF
     highest = np.zeros(1 + max(x.max(initial=0) for x in of_b), np.int64)
     for ids, links in zip(of_b, counts[1::2], strict=True):

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rollcall.llm.packing import ByteIds
+from rollcall.llm.packing import byte_ids
 
 MAGIC = b"RCTOKENS"
 # Ids of a block; a multiple of 8, so that only the last block has spare bits.
@@ -96,7 +96,7 @@ def token_file(doc_ids: list[int | None], ids: list[bytes], bits: int, place: tu
 
 
 def _file_batches(batches: Iterator[pa.RecordBatch], tokenizer: bytes, end_id: int, file_ids: int) -> Iterator[pa.RecordBatch]:
-    encoder, end = ByteIds(tokenizer), np.array([end_id], "<u4").tobytes()
+    encoder, end = byte_ids(tokenizer), np.array([end_id], "<u4").tobytes()
     bits = max(encoder.tokenizer.get_vocab_size() - 1, end_id, 1).bit_length()
     partition, written = TaskContext.get().partitionId(), 0
     doc_ids, ids, held = [], [], 0
@@ -170,13 +170,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """
     stored = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).where("length > 0")
     sizes = stored.select(F.substring("content", 9, 64).alias("head")).mapInArrow(_size_batches, "partition bigint, number bigint, held bigint")
-    # One row for each file.
+    # One row for each file: the files are large, so that these rows are few enough to be sent to every task.
     before = F.sum("held").over(Window.orderBy("partition", "number")) - F.col("held")
     files = sizes.select("partition", "number", before.alias("before"))
     documents = stored.select("content").mapInArrow(
         _document_batches, "partition bigint, number bigint, doc_id bigint, place bigint, n_tokens bigint, ids binary"
     )
-    return documents.join(files, ["partition", "number"]).select("doc_id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids")
+    return documents.join(F.broadcast(files), ["partition", "number"]).select("doc_id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids")
 
 
 def stored_token_digests(docs: DataFrame, path: str, end_id: int = 0, tokenizer_file: str | None = None) -> DataFrame:
