@@ -102,7 +102,7 @@ def weekday_name(c: str | Column) -> Column:
 def days_and_hours(hours: str | Column) -> Column:
     """Render a number of hours as text.
 
-    ``4`` -> ``4 hours``, ``24`` -> ``1 days``, ``28`` -> ``1 days and 4 hours``.
+    ``4`` -> ``4 hours``, ``24`` -> ``1 days``, ``28`` -> ``1 days and 4 hours``; ``0`` gives an empty text.
     The unit stays plural whatever the number, as on the original sheets.
     """
     h = _col(hours)
@@ -110,6 +110,7 @@ def days_and_hours(hours: str | Column) -> Column:
     rest = (h % F.lit(24)).cast("long")
     return (
         F.when((d > 0) & (rest > 0), F.format_string("%d days and %d hours", d, rest))
-        .when(rest == 0, F.format_string("%d days", d))
-        .otherwise(F.format_string("%d hours", rest))
+        .when(d > 0, F.format_string("%d days", d))
+        .when(rest > 0, F.format_string("%d hours", rest))
+        .when(h == 0, F.lit(""))
     )

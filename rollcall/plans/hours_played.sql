@@ -7,6 +7,7 @@
 )
 SELECT league_id, timeframe, player, hours,
   CASE WHEN hours // 24 > 0 AND hours % 24 > 0 THEN (hours // 24) || ' days and ' || (hours % 24) || ' hours'
+       WHEN hours = 0 THEN ''
        WHEN hours % 24 = 0 THEN (hours // 24) || ' days'
        ELSE (hours % 24) || ' hours' END AS time_played
 FROM c

@@ -21,23 +21,23 @@ from rollcall.operators import reports as rp
 from rollcall.operators import streaks as st
 from rollcall.operators import validation as v
 from rollcall.operators.common import materialize, scratch_path
+from rollcall.operators.report_book import read_book, report_book, write_book
 from rollcall.sources import archives, sink, tables
 
-# The order of each written report; the others bring a position of their own.
+# The order of each written report.  Others bring a position of their own, and the raw export has none.
 REPORT_ORDER = {
-    "raw_export": ("game_date", "venue", "player"),
     "host_counts": ("-host_count", "venue"),
     "win_counts": ("-cash_count", "player"),
     "win_counts_outside": ("-cash_count", "player"),
     "win_counts_inside": ("-cash_count", "player"),
-    "win_rate": ("-percentage_big_cash", "player"),
+    "win_rate": ("-percentage_big_cash", "-attend_count", "player"),
     "last_win": ("-last_big_cash", "player"),
     "hours_played": ("-hours", "player"),
     "non_response_counts": ("-not_respond_count", "player"),
     "avg_players_by_venue": ("-avg_player_count", "venue"),
     "game_on_ratio": ("-pct_on", "league_id"),
     "zone_ratio": ("-pct_outside", "league_id"),
-    "last_played": ("-last_played_date", "player"),
+    "last_played": ("last_played_date", "player"),
     "eat_counts": ("-eat_count", "player"),
     "venue_exposure": ("-exposure", "player"),
     "co_attendance": ("-exposure", "player"),
@@ -94,7 +94,11 @@ def report_set(
 
 
 def export_reports(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write every report of the stored tables to ``out_dir``; return what was written."""
+    """Write every report of the stored tables to ``out_dir``; return what was written.
+
+    The tables are taken as they are: findings are the business of ``weekly_run``, which
+    checks new forms before it publishes.  An export shows what is stored, faults included.
+    """
     reports = report_set(
         tables.roster_lines(spark, data_dir),
         tables.leagues(spark, data_dir),
@@ -110,6 +114,19 @@ def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_reports(spark, data_dir, scratch_path(spark, "report_export"))
 
 
+def season_report_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The season's book of all reports, written below the checkpoint folder and read back in order."""
+    reports = report_set(
+        tables.roster_lines(spark, data_dir),
+        tables.leagues(spark, data_dir),
+        tables.aliases(spark, data_dir),
+        tables.members(spark, data_dir),
+    )
+    path = scratch_path(spark, "report_book")
+    write_book(report_book(reports), path)
+    return read_book(spark, path)
+
+
 def weekly_run(spark: SparkSession, data_dir: str, out_dir: str, block: bool = True) -> DataFrame:
     """Archives in, reports out: merge, validate, report, and publish unless blocked.
 

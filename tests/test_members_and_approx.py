@@ -32,9 +32,9 @@ def test_attribute_summary_keeps_null_group(spark):
 
 
 def test_days_and_hours_text(spark):
-    df = spark.createDataFrame([(4,), (24,), (28,), (48,)], "h long")
+    df = spark.createDataFrame([(4,), (24,), (28,), (48,), (0,)], "h long")
     assert [r[0] for r in df.select(days_and_hours("h")).collect()] == [
-        "4 hours", "1 days", "1 days and 4 hours", "2 days"
+        "4 hours", "1 days", "1 days and 4 hours", "2 days", ""
     ]
 
 

@@ -45,6 +45,10 @@ def test_clean_season_is_published_in_order(spark, tmp_path):
     assert [tuple(r) for r in wins.orderBy("position").select("player", "cash_count", "position").collect()] == [
         ("Di", 2, 1), ("Bob", 1, 2),
     ]
+    last = sink.read_report(spark, folder, "last_played").filter("timeframe = 'All Data'").orderBy("position")
+    dates = [r["last_played_date"] for r in last.collect()]
+    assert dates == sorted(dates) and dates[0] < dates[-1]
+    assert "position" not in sink.read_report(spark, folder, "raw_export").columns
     assert all("position" in sink.read_report(spark, folder, name).columns for name in runs.REPORT_ORDER)
 
 
