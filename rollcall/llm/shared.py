@@ -31,9 +31,9 @@ class Memo(dict):
     Its size is bounded: when it is full, it starts again from the ``fixed`` results.
     """
 
-    def __init__(self, function: Callable[[str], Any], fixed: Mapping[str, Any] | None = None) -> None:
+    def __init__(self, function: Callable[[str], Any], fixed: Mapping[str, Any] | None = None, most: int = REMEMBERED) -> None:
         super().__init__(fixed or {})
-        self.function, self.fixed = function, fixed or {}
+        self.function, self.fixed, self.most = function, fixed or {}, most
 
     def __missing__(self, word: str) -> Any:
         result = self.function(word)
@@ -44,7 +44,7 @@ class Memo(dict):
         """Keep results that were computed elsewhere, but for those of very long words."""
         for word, result in zip(found, results, strict=True):
             if len(word) <= LONGEST_REMEMBERED:
-                if len(self) >= REMEMBERED + len(self.fixed):
+                if len(self) >= self.most + len(self.fixed):
                     self.clear()
                     self.update(self.fixed)
                 self[word] = result

@@ -38,6 +38,10 @@ _UNIT = re.compile(f"(?s: ?[^{SPACE}]+(?=[ \n]|\\Z)|\n(?=[^{SPACE}])|.+?(?:(?<=[
 _PLACE = "▁"
 
 
+# Spans remembered; each takes about half a kilobyte.
+SPANS = 500_000
+
+
 class Aligned(NamedTuple):
     """Groups of a span: their text, the ids of A linked to equal bytes, other links, and the tokens of each side.
 
@@ -81,7 +85,7 @@ class Aligner:
         self.divisible = not any(_PLACE in p.lstrip(_PLACE) or "\n" in p for p in pieces)
         by_bytes = {b: k for k, b in reversed(list(enumerate(self.bytes_b))) if not self.b.is_byte(k)}
         self.same = [by_bytes.get(b, -1) if b else -1 for b in self.bytes_a]
-        self.spans = Memo(self.span)
+        self.spans = Memo(self.span, most=SPANS)
 
     def span(self, text: str) -> Aligned | None:
         """The groups of a span, or none if the tokens' bytes differ from the text's."""
