@@ -21,7 +21,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
                 callable(fn)
                 and not name.startswith("_")
                 and getattr(fn, "__module__", None) == module.__name__
-                and name not in ("facts", "timeframed", "tf_order", "report_set", "export_reports", "weekly_run", "published_reports")
+                and name not in ("facts", "games", "replies", "timeframed", "timeframed_games", "timeframed_replies", "tf_order", "report_set", "export_reports", "weekly_run", "published_reports")
             ):
                 found[name] = fn
     return found
