@@ -27,8 +27,8 @@ STEMS = (3, 4, 5, 6)
 SAMPLE_ROWS = 12_000
 # Words seen in fewer documents of the sample carry no weight.
 LEAST_DOCUMENTS = 5
-# So do words that are not this many times likelier in toxic documents than in all.
-LEAST_LIFT = 2.0
+# So do words whose odds of standing in a toxic document are not this many times those of any document.
+LEAST_LIFT = 2.25
 ROUNDS = 200
 # Pull of every weight towards zero.
 SHRINK = 1.0
@@ -101,7 +101,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows:
         return nothing
     counts = sample.mapInArrow(_count_batches, "bucket bigint, seen bigint, toxic bigint").groupBy("bucket")
     counts = counts.agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
-    kept = counts.where((F.col("seen") >= LEAST_DOCUMENTS) & (F.col("toxic") >= LEAST_LIFT * share * F.col("seen")))
+    kept = counts.where((F.col("seen") >= LEAST_DOCUMENTS) & (F.col("toxic") * (1 - share) >= LEAST_LIFT * share * (F.col("seen") - F.col("toxic"))))
     vocabulary = np.sort(np.array([row["bucket"] for row in kept.select("bucket").collect()], np.int64))
     if not len(vocabulary):
         return nothing

@@ -9,11 +9,11 @@ from tests.llm.texts import ODD, documents, sentence
 LABELS = "doc_id bigint, quality int, toxic int"
 
 
-def made_corpus(rng):
-    """Made-up documents: a tenth hold rude words, an eighth are littered with symbols."""
+def made_corpus(rng, rude_of_ten=1):
+    """Made-up documents: a tenth, or more, hold rude words; an eighth are littered with symbols."""
     rows, labels = [], []
     for k in range(900):
-        toxic, poor = k % 10 == 0, k % 8 == 0
+        toxic, poor = k % 10 < rude_of_ten, k % 8 == 0
         parts = [sentence(rng, 12) for _ in range(rng.randint(3, 12))]
         if toxic:
             parts[rng.randrange(len(parts))] += " " + rng.choice(["rudeword", "rudewords", "nastything"])
@@ -55,3 +55,10 @@ def test_without_labels_nothing_is_toxic(spark):
     assert {r.predicted for r in held_out_toxicity(docs, none).collect()} == {0}
     assert {r.score for r in held_out_quality(docs, none).collect()} == {0.5}
     assert held_out_toxicity(documents(spark, []), none).count() == held_out_quality(documents(spark, []), none).count() == 0
+
+
+def test_toxic_documents_are_found_when_they_are_the_majority(spark):
+    rows, labels = made_corpus(random.Random(3), rude_of_ten=7)
+    found = held_out_toxicity(documents(spark, rows), spark.createDataFrame(labels, LABELS)).collect()
+    held, right = accuracy(found, labels, 2)
+    assert held > 200 and right > 0.95
