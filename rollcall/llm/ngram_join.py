@@ -2,21 +2,21 @@
 
 The sets form a sparse matrix of documents by n-grams.  Its product with its own
 transpose holds the overlap of every two documents, but only overlaps above a
-bound given by the two sizes matter.  Two steps keep the product small:
-
-* The columns are dealt into blocks, so that a document fills more of them than the number
-  of n-grams in which it may differ from a linked one.  Linked documents then agree
-  on at least one filled block, so only documents that share a block's digest, and
-  those connected through such documents, are multiplied.
-* The product of such a group runs over tiles of bounded size.  It adds up overlap
-  counts column block by column block and drops pairs that can no longer reach
-  the bound.  A tile returns a spanning forest of its links, never all pairs.
+bound given by the two sizes matter.  Three steps keep the product small:
+
+* Each document offers its rarest n-grams as keys, one more than a linked document may lack.
+  Linked documents then have a key in common, and passages that many documents share are no keys.
+* Documents with a common key are compared by sketches, which count n-grams by hash.
+  Two sketches differ by no more than the sets do, so no link is lost, while
+  unrelated documents are told apart.
+* Documents connected by close sketches are multiplied in tiles of bounded size.  A tile adds
+  up overlap counts column block by column block and drops pairs that can no longer
+  reach the bound.  It returns a spanning forest of its links, never all pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,13 @@ TILE_DOCUMENTS = 2048
 TILE_NGRAMS = 500_000
 # Columns multiplied at a time.
 COLUMNS = 1024
-# N-grams digested at a time.
-DIGEST_NGRAMS = 500_000
+# N-grams profiled at a time.
+PROFILED_NGRAMS = 500_000
+# N-grams are counted by hash, in so many counters, which are gathered in chunks.
+COUNTERS = 1 << 20
+CHUNK = 4096
+# Counters of the smallest sketch.
+LEAST_SKETCH = 64
 
 
 def ngram_hashes(words: Column, n: int) -> Column:
@@ -56,15 +61,6 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache
-def _size_classes(percent: int, largest: int) -> np.ndarray:
-    """Lower ends of size classes so wide that linked sets lie in the same class or in neighbouring ones."""
-    ends = [1]
-    while ends[-1] <= largest:
-        ends.append(ends[-1] * 100 // percent + 1)
-    return np.array([*ends, ends[-1] * 100 // percent + 1])
-
-
 def _set_keys(mixed: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A key of each set, whatever the order of its members."""
     keys = np.zeros(len(sizes), np.uint64)
@@ -73,64 +69,120 @@ def _set_keys(mixed: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return keys
 
 
-def _digests(grams: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For sets laid end to end: a key of each set, all block digests, and the number of digests of each set.
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many n-grams fall to each counter, in chunks of counters."""
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        mixed = _mix(np.asarray(batch.column(0).flatten()).view(np.uint64))
+        np.add.at(counts, (mixed % np.uint64(COUNTERS)).astype(np.int64), 1)
+    for k in np.flatnonzero(counts.reshape(-1, CHUNK).any(1)):
+        yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([counts[k * CHUNK : (k + 1) * CHUNK]])], ["chunk", "counts"])
+
+
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of each chunk's counts."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for chunk, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            sums[chunk] = sums.get(chunk, 0) + np.asarray(counts.values)
+    for chunk, counts in sums.items():
+        yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([counts])], ["chunk", "counts"])
+
+
+def ngram_ranks(sets: DataFrame) -> np.ndarray:
+    """For each counter, how common its n-grams are: doublings above the median counter.
 
-    A set gives the digests of its own size class, for linked sets of the next smaller one, and
-    those of the next larger class, for all others.  Empty blocks have no digest, as unrelated sets
-    share them.  A set is dealt anew until it fills more blocks than it may differ in from a linked
-    set.  Of two linked sets, the one that is done first then shares a filled block with the other.
+    All documents are counted.  The result has a fixed size.
     """
-    mixed = _mix(grams.view(np.uint64))
-    keys = _set_keys(mixed, sizes)
+    schema = "chunk bigint, counts array<bigint>"
+    found = sets.select("grams").mapInArrow(_counted, schema).repartition("chunk").mapInArrow(_summed, schema).toArrow()
+    counts = np.zeros((COUNTERS // CHUNK, CHUNK), np.int64)
+    for chunk, values in zip(found["chunk"].to_pylist(), found["counts"], strict=True):
+        counts[chunk] = np.asarray(values.values)
+    return np.log2(np.maximum(counts.ravel() / max(np.median(counts), 1), 1)).astype(np.uint8)
+
+
+def _rare_keys(mixed: np.ndarray, sizes: np.ndarray, ranks: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of sets laid end to end, and the number of keys of each set.
+
+    A key is an n-gram's hash below its rank, so keys sort from rare to common, in the same order for all sets.
+    """
+    keys = (ranks[(mixed % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64) << np.uint64(57)) | (mixed >> np.uint64(7))
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    ends = _size_classes(percent, 1 << int(sizes.max(initial=1)).bit_length())
-    own = np.searchsorted(ends, sizes, "right") - 1
-    digests, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for of_class, partner in ((own, ends[own] - 1), (own + 1, sizes * 100 // percent)):
-        largest = ends[np.minimum(of_class + 1, len(ends) - 1)] - 1
-        least = (2 * largest * (100 - percent)) // (100 + percent) + 1
-        differing = (sizes + np.minimum(partner, largest)) * (100 - percent) // (100 + percent)
-        open_sets, deal = sizes > 0, 0
-        while open_sets.any():
-            dealt = open_sets[owner]
-            of_gram, members = owner[dealt], mixed[dealt]
-            blocks = np.where(open_sets, least * (4 + deal) // 4, 0)
-            first = np.cumsum(blocks) - blocks
-            spread = _mix(members + np.uint64(deal)) if deal else members
-            place = first[of_gram] + (spread % blocks[of_gram].astype(np.uint64)).astype(np.int64)
-            order = np.argsort(place, kind="stable")
-            filled, at = np.unique(place[order], return_index=True)
-            total = np.add.reduceat(_mix(members[order] + np.uint64(1)), at)
-            block_owner = of_gram[order][at]
-            label = (of_class[block_owner] + (deal << 16)).astype(np.uint64) * np.uint64(1 << 32) + (filled - first[block_owner]).astype(np.uint64)
-            digests.append(_mix(total ^ _mix(label + np.uint64(1))))
-            owners.append(block_owner)
-            open_sets &= np.bincount(block_owner, minlength=len(sizes)) <= differing
-            deal += 1
-    owners_all = np.concatenate(owners)
-    order = np.argsort(owners_all, kind="stable")
-    return keys.view(np.int64), np.concatenate(digests)[order].view(np.int64), np.bincount(owners_all, minlength=len(sizes))
-
-
-def _digest_batches(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    order = np.lexsort((keys, owner))
+    place = np.arange(len(keys)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    # A linked set holds at least ``percent`` per cent of this one.
+    counts = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
+    return keys[order][place < counts[owner]].view(np.int64), counts
+
+
+def _sketches(mixed: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sketches of sets laid end to end, and the length of each: a power of two, from an eighth to a quarter of large sets."""
+    lengths = np.maximum(1 << np.maximum(np.log2(np.maximum(sizes, 1)).astype(np.int64) - 2, 0), LEAST_SKETCH)
+    first = np.cumsum(lengths) - lengths
+    # Higher bits than those that choose a key's counter.
+    place = ((mixed >> np.uint64(24)) & np.repeat(lengths - 1, sizes).astype(np.uint64)).astype(np.int64)
+    return np.bincount(np.repeat(first, sizes) + place, minlength=int(lengths.sum())).astype(np.int32), lengths
+
+
+def _profile_batches(batches: Iterator[pa.RecordBatch], ranks: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, lists = batch.column(0), batch.column(1)
         offsets = np.asarray(lists.offsets).astype(np.int64)
         grams = np.asarray(lists.values)
         begin = 0
         while begin < len(ids):
-            end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + DIGEST_NGRAMS, "right")) - 1)
+            end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + PROFILED_NGRAMS, "right")) - 1)
             sizes = np.diff(offsets[begin : end + 1])
-            keys, digests, counts = _digests(grams[offsets[begin] : offsets[end]], sizes, percent)
-            ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+            mixed = _mix(grams[offsets[begin] : offsets[end]].view(np.uint64))
+            held = [
+                pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), values)
+                for values, counts in (_rare_keys(mixed, sizes, ranks, percent), _sketches(mixed, sizes))
+            ]
             yield pa.RecordBatch.from_arrays(
-                [ids[begin:end], pa.array(sizes), pa.array(keys), pa.ListArray.from_arrays(ends, digests)],
-                ["doc_id", "n_grams", "set_key", "digests"],
+                [ids[begin:end], pa.array(sizes), pa.array(_set_keys(mixed, sizes).view(np.int64)), *held],
+                ["doc_id", "n_grams", "set_key", "keys", "sketch"],
             )
             begin = end
 
 
+def may_link(size: int, sketch: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
+    """Which of several sets, with sketches of one length, may be linked with a set; false only for those that are not."""
+    length = min(len(sketch), sketches.shape[1])
+    folded = sketches.reshape(len(sketches), -1, length).sum(1)
+    differing = np.abs(folded - sketch.reshape(-1, length).sum(0)).sum(1)
+    return (100 + percent) * differing <= (100 - percent) * (size + sizes)
+
+
+def _close_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The pairs (a, b) whose sketches are close."""
+    for batch in batches:
+        sizes = [np.asarray(batch.column(k)) for k in (2, 3)]
+        sketches = [(np.asarray(c.values), np.asarray(c.offsets)) for c in (batch.column(4), batch.column(5))]
+        close = np.zeros(batch.num_rows, bool)
+        for k in range(batch.num_rows):
+            one, other = (values[at[k] : at[k + 1]] for values, at in sketches)
+            close[k] = may_link(sizes[0][k], one, sizes[1][k : k + 1], other[None], percent)[0]
+        yield batch.select([0, 1]).filter(pa.array(close))
+
+
+def _close_in_tiles(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links that connect the sets of each tile whose sketches are close."""
+    for tile in by_tile(batches, 3):
+        nodes, part, sizes = (np.asarray(tile[name]) for name in ("set_key", "part", "n_grams"))
+        sketches = [np.asarray(s.values) for s in tile["sketch"]]
+        left, right = (np.flatnonzero(part == tile[name][0].as_py()) for name in ("tile_row", "tile_column"))
+        lengths = np.array([len(s) for s in sketches])
+        close = np.zeros((len(left), len(right)), bool)
+        for length in np.unique(lengths[right]):
+            at = np.flatnonzero(lengths[right] == length)
+            stacked = np.stack([sketches[k] for k in right[at]])
+            for row, k in enumerate(left):
+                close[row, at] = may_link(sizes[k], sketches[k], sizes[right[at]], stacked, percent)
+        a, b = spanning_links(close, nodes[left], nodes[right])
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+
 def linked_sets(
     left: list[np.ndarray], right: list[np.ndarray], percent: int
 ) -> np.ndarray:
@@ -232,6 +284,35 @@ def into_tiles(members: DataFrame, group: str, node: str, parts: Column) -> Data
     )
 
 
+def _close_sets(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Links (a, b) that connect all sets with a common key and close sketches."""
+    keys = sets.select("set_key", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("set_key").alias("first"), F.count("*").alias("n")).where("n > 1")
+    # The first set of each key is compared with all others.
+    others = scratch.write(keys.join(shared, "key").where("set_key != first").select("key", "set_key", "first", "n"))
+    sketches = sets.select("set_key", "n_grams", "sketch")
+    pairs = (
+        others.select(F.col("set_key").alias("a"), F.col("first").alias("b")).distinct()
+        .join(sketches.toDF("a", "size_a", "sketch_a"), "a")
+        .join(sketches.toDF("b", "size_b", "sketch_b"), "b")
+        .select("a", "b", "size_a", "size_b", "sketch_a", "sketch_b")
+    )
+    close = scratch.write(pairs.mapInArrow(lambda batches: _close_pairs(batches, percent), "a bigint, b bigint"))
+
+    # What is left are keys whose other sets are not connected yet.
+    found = connected_components(close, scratch).withColumnRenamed("node", "set_key")
+    placed = others.where("n > 2").join(found, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    left = others.join(open_keys, "key", "left_semi").select("key", "set_key", "n").join(sketches, "set_key")
+    tiles = into_tiles(left, "key", "set_key", F.ceil(F.col("n") / TILE_DOCUMENTS).cast("int")).drop("n")
+    rest = (
+        tiles.repartition("key", "tile_row", "tile_column")
+        .sortWithinPartitions("key", "tile_row", "tile_column")
+        .mapInArrow(lambda batches: _close_in_tiles(batches, percent), "a bigint, b bigint")
+    )
+    return close.union(rest)
+
+
 def near_duplicate_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row of ``docs`` (doc_id, text).
 
@@ -247,27 +328,25 @@ def near_duplicate_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> Dat
     spark = docs.sparkSession
     scratch = Scratch(spark)
     docs = docs.select("doc_id", "text")
+    ranks = spark.sparkContext.broadcast(ngram_ranks(ngram_sets(docs, n)))
     profile = scratch.write(
         ngram_sets(docs, n).mapInArrow(
-            lambda batches: _digest_batches(batches, percent),
-            "doc_id bigint, n_grams bigint, set_key bigint, digests array<bigint>",
+            lambda batches: _profile_batches(batches, ranks.value, percent),
+            "doc_id bigint, n_grams bigint, set_key bigint, keys array<bigint>, sketch array<int>",
         )
     )
     sets = scratch.write(
         profile.where("n_grams > 0")
         .groupBy("set_key")
-        .agg(F.min("doc_id").alias("first_id"), F.any_value("n_grams").alias("n_grams"), F.any_value("digests").alias("digests"))
+        .agg(F.min("doc_id").alias("first_id"), *[F.any_value(c).alias(c) for c in ("n_grams", "keys", "sketch")])
     )
-    # The digests are most of both tables; only one copy of them stays on disk.
-    digested, profile = profile, scratch.write(profile.drop("digests"))
-    scratch.drop(digested)
-    # Dealt once; the counts and the join below both read it so.
-    digests = sets.select("set_key", F.explode("digests").alias("digest")).repartition("digest")
-    shared = digests.groupBy("digest").agg(F.min("set_key").alias("b"), F.count("*").alias("n")).where("n > 1")
-    candidates = digests.join(shared, "digest").select(F.col("set_key").alias("a"), "b")
-    groups = connected_components(candidates, scratch).select(F.col("node").alias("set_key"), F.col("component").alias("group"))
-
-    members = sets.drop("digests").join(groups, "set_key")
+    # The keys are most of both tables; only one copy of them stays on disk.
+    keyed, profile = profile, scratch.write(profile.drop("keys", "sketch"))
+    scratch.drop(keyed)
+    groups = connected_components(_close_sets(sets, percent, scratch), scratch)
+    groups = groups.select(F.col("node").alias("set_key"), F.col("component").alias("group"))
+
+    members = sets.drop("keys", "sketch").join(groups, "set_key")
     sizes = members.groupBy("group").agg(F.count("*").alias("documents"), F.sum("n_grams").alias("ngrams"))
     parts = F.ceil(F.greatest(F.col("documents") / TILE_DOCUMENTS, F.col("ngrams") / TILE_NGRAMS)).cast("int")
     members = scratch.write(members.join(sizes, "group"))
