@@ -31,8 +31,8 @@ TILE_DOCUMENTS = 2048
 TILE_NGRAMS = 500_000
 # Columns multiplied at a time.
 COLUMNS = 1024
-# N-grams profiled at a time.
-PROFILED_NGRAMS = 500_000
+# Words whose n-grams are made at a time.
+WORDS_AT_A_TIME = 300_000
 # N-grams are counted by hash, in so many counters, which are gathered in chunks.
 COUNTERS = 1 << 20
 CHUNK = 4096
@@ -40,20 +40,6 @@ CHUNK = 4096
 LEAST_SKETCH = 64
 
 
-def ngram_hashes(words: Column, n: int) -> Column:
-    """The distinct n-grams of a word array as 64-bit hashes; fewer than n words form one n-gram."""
-    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - n, F.lit(0)))
-    grams = F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(n)]))
-    return F.when(F.size(words) > 0, F.array_distinct(grams)).otherwise(F.array().cast("array<bigint>"))
-
-
-def ngram_sets(docs: DataFrame, n: int) -> DataFrame:
-    """(doc_id, grams) for each document."""
-    return docs.select("doc_id", folded_words(F.col("text")).alias("words")).select(
-        "doc_id", ngram_hashes(F.col("words"), n).alias("grams")
-    )
-
-
 def _mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers so that sums and remainders of them are evenly spread."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -61,6 +47,46 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _distinct_ngrams(words: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of texts laid end to end as 64-bit hashes, and the number of each text's; fewer than n words form one."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    place = np.arange(len(words)) - np.repeat(np.cumsum(counts) - counts, counts)
+    after = np.concatenate([words.view(np.uint64), np.zeros(n, np.uint64)])
+    grams = np.zeros(len(words), np.uint64)
+    for k in range(n):
+        grams = _mix(grams * np.uint64(0x9E3779B97F4A7C15) + np.where(place + k < counts[owner], after[k : k + len(words)], np.uint64(0)))
+    starts = place < np.maximum(counts - n + 1, 1)[owner]
+    grams, owner = grams[starts], owner[starts]
+    order = np.lexsort((grams, owner))
+    grams, owner = grams[order], owner[order]
+    new = np.ones(len(grams), bool)
+    new[1:] = (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])
+    return grams[new].view(np.int64), np.bincount(owner[new], minlength=len(counts))
+
+
+def _as_lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), values)
+
+
+def _ngram_batches(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """Put n-grams in place of the word hashes in the last column, about ``WORDS_AT_A_TIME`` words at a time."""
+    for batch in batches:
+        lists = batch.column(batch.num_columns - 1)
+        offsets, hashes = np.asarray(lists.offsets).astype(np.int64), np.asarray(lists.values)
+        begin = 0
+        while begin < batch.num_rows:
+            end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + WORDS_AT_A_TIME, "right")) - 1)
+            grams = _distinct_ngrams(hashes[offsets[begin] : offsets[end]], np.diff(offsets[begin : end + 1]), n)
+            others = [column.slice(begin, end - begin) for column in batch.columns[:-1]]
+            yield pa.RecordBatch.from_arrays([*others, _as_lists(*grams)], batch.schema.names)
+            begin = end
+
+
+def with_word_hashes(docs: DataFrame) -> DataFrame:
+    """``docs`` with the hashes of the text's words as last column, in place of the text."""
+    return docs.select(*[c for c in docs.columns if c != "text"], F.transform(folded_words(F.col("text")), lambda w: F.xxhash64(w)).alias("grams"))
+
+
 def _set_keys(mixed: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A key of each set, whatever the order of its members."""
     keys = np.zeros(len(sizes), np.uint64)
@@ -69,11 +95,11 @@ def _set_keys(mixed: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return keys
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counted(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     """How many n-grams fall to each counter, in chunks of counters."""
     counts = np.zeros(COUNTERS, np.int64)
-    for batch in batches:
-        mixed = _mix(np.asarray(batch.column(0).flatten()).view(np.uint64))
+    for batch in _ngram_batches(batches, n):
+        mixed = _mix(np.asarray(batch.column(0).values).view(np.uint64))
         np.add.at(counts, (mixed % np.uint64(COUNTERS)).astype(np.int64), 1)
     for k in np.flatnonzero(counts.reshape(-1, CHUNK).any(1)):
         yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([counts[k * CHUNK : (k + 1) * CHUNK]])], ["chunk", "counts"])
@@ -89,13 +115,14 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([counts])], ["chunk", "counts"])
 
 
-def ngram_ranks(sets: DataFrame) -> np.ndarray:
+def ngram_ranks(docs: DataFrame, n: int) -> np.ndarray:
     """For each counter, how common its n-grams are: doublings above the median counter.
 
     All documents are counted.  The result has a fixed size.
     """
     schema = "chunk bigint, counts array<bigint>"
-    found = sets.select("grams").mapInArrow(_counted, schema).repartition("chunk").mapInArrow(_summed, schema).toArrow()
+    counted = with_word_hashes(docs.select("text")).mapInArrow(lambda batches: _counted(batches, n), schema)
+    found = counted.repartition("chunk").mapInArrow(_summed, schema).toArrow()
     counts = np.zeros((COUNTERS // CHUNK, CHUNK), np.int64)
     for chunk, values in zip(found["chunk"].to_pylist(), found["counts"], strict=True):
         counts[chunk] = np.asarray(values.values)
@@ -125,25 +152,16 @@ def _sketches(mixed: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.bincount(np.repeat(first, sizes) + place, minlength=int(lengths.sum())).astype(np.int32), lengths
 
 
-def _profile_batches(batches: Iterator[pa.RecordBatch], ranks: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, lists = batch.column(0), batch.column(1)
-        offsets = np.asarray(lists.offsets).astype(np.int64)
-        grams = np.asarray(lists.values)
-        begin = 0
-        while begin < len(ids):
-            end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + PROFILED_NGRAMS, "right")) - 1)
-            sizes = np.diff(offsets[begin : end + 1])
-            mixed = _mix(grams[offsets[begin] : offsets[end]].view(np.uint64))
-            held = [
-                pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), values)
-                for values, counts in (_rare_keys(mixed, sizes, ranks, percent), _sketches(mixed, sizes))
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [ids[begin:end], pa.array(sizes), pa.array(_set_keys(mixed, sizes).view(np.int64)), *held],
-                ["doc_id", "n_grams", "set_key", "keys", "sketch"],
-            )
-            begin = end
+def _profile_batches(batches: Iterator[pa.RecordBatch], n: int, ranks: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in _ngram_batches(batches, n):
+        ids, lists = batch.columns
+        sizes = np.diff(np.asarray(lists.offsets)).astype(np.int64)
+        mixed = _mix(np.asarray(lists.values).view(np.uint64))
+        held = [_as_lists(*found) for found in (_rare_keys(mixed, sizes, ranks, percent), _sketches(mixed, sizes))]
+        yield pa.RecordBatch.from_arrays(
+            [ids, pa.array(sizes), pa.array(_set_keys(mixed, sizes).view(np.int64)), *held],
+            ["doc_id", "n_grams", "set_key", "keys", "sketch"],
+        )
 
 
 def may_link(size: int, sketch: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
@@ -328,10 +346,10 @@ def near_duplicate_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> Dat
     spark = docs.sparkSession
     scratch = Scratch(spark)
     docs = docs.select("doc_id", "text")
-    ranks = spark.sparkContext.broadcast(ngram_ranks(ngram_sets(docs, n)))
+    ranks = spark.sparkContext.broadcast(ngram_ranks(docs, n))
     profile = scratch.write(
-        ngram_sets(docs, n).mapInArrow(
-            lambda batches: _profile_batches(batches, ranks.value, percent),
+        with_word_hashes(docs).mapInArrow(
+            lambda batches: _profile_batches(batches, n, ranks.value, percent),
             "doc_id bigint, n_grams bigint, set_key bigint, keys array<bigint>, sketch array<int>",
         )
     )
@@ -352,9 +370,8 @@ def near_duplicate_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> Dat
     members = scratch.write(members.join(sizes, "group"))
     members = members.withColumnRenamed("first_id", "doc_id")
     texts = likely_matches(docs, members, "doc_id").join(members, "doc_id")
-    grams = texts.select("group", "set_key", "documents", "ngrams", folded_words(F.col("text")).alias("words")).select(
-        "group", "set_key", "documents", "ngrams", ngram_hashes(F.col("words"), n).alias("grams")
-    )
+    hashed = with_word_hashes(texts.select("group", "set_key", "documents", "ngrams", "text"))
+    grams = hashed.mapInArrow(lambda batches: _ngram_batches(batches, n), hashed.schema)
     tiles = into_tiles(grams, "group", "set_key", parts).drop("documents", "ngrams")
     links = (
         tiles.repartition("group", "tile_row", "tile_column")
