@@ -27,7 +27,7 @@ from rollcall.llm.components import connected_components
 from rollcall.llm.shared import Scratch, folded_words, likely_matches
 
 # A tile of the product holds at most about so many documents and n-grams a side.
-TILE_DOCUMENTS = 2048
+TILE_DOCUMENTS = 1024
 TILE_NGRAMS = 500_000
 # Columns multiplied at a time.
 COLUMNS = 1024
