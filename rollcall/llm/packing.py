@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rollcall.llm.shared import Memo, Scratch
+from rollcall.llm.shared import REMEMBERED, Memo, Scratch
 
 # White space as the tokenizer's split pattern means it.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -28,6 +28,8 @@ _LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 _CHUNK = re.compile(f" ?[{_LATIN}]++(?=[!-&(-/:-@{SPACE}|]|$)| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 # Pieces ranked together.
 RANKED = 50_000
+# Chunks whose ids a packing task keeps; common ones are soon known again after a new start.
+CHUNKS = 100_000
 # Bytes of token ids returned at a time.
 BATCH_BYTES = 16_000_000
 
@@ -35,12 +37,12 @@ BATCH_BYTES = 16_000_000
 class ByteIds:
     """Token ids of texts as little-endian 32-bit numbers; common chunks are encoded once."""
 
-    def __init__(self, tokenizer: bytes) -> None:
+    def __init__(self, tokenizer: bytes, most: int = REMEMBERED) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
         self.special = [str(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.chunks = Memo(self.whole)
+        self.chunks = Memo(self.whole, most=most)
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -52,7 +54,7 @@ class ByteIds:
 
 
 def _piece_batches(batches: Iterator[pa.RecordBatch], tokenizer: bytes, length: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder, end = ByteIds(tokenizer), np.array([end_id], "<u4").tobytes()
+    encoder, end = ByteIds(tokenizer, CHUNKS), np.array([end_id], "<u4").tobytes()
     names = ["doc_id", "piece", "start", "length", "ids"]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
 

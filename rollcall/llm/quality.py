@@ -30,6 +30,8 @@ NONZERO = 4
 REACH = 2
 HIDDEN = 24
 EPOCHS = 40
+# Rare tokens whose row a task keeps.
+RARE_TOKENS = 100_000
 # Words pooled at a time.
 POOLED = 200_000
 
@@ -69,7 +71,7 @@ class QualityModel:
 
 def _rows(known: dict[str, int]) -> Memo:
     """Row of each token's vector: its own, its shape's, or the zero vector's."""
-    return Memo(lambda token: known.get(_shape(token), 0), known)
+    return Memo(lambda token: known.get(_shape(token), 0), known, RARE_TOKENS)
 
 
 def _pool(ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
