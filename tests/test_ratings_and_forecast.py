@@ -51,6 +51,16 @@ def test_ratings_solve_their_equation(spark):
         assert sum(ratings) / len(ratings) == pytest.approx(1)
 
 
+def test_leagues_too_large_for_one_task_get_the_same_ratings(spark):
+    rng = random.Random(9)
+    facts = spark.createDataFrame(season(rng, 1, 30, 9) + season(rng, 2, 5, 3), FACTS)
+    whole = {(r.league_id, r.player): r.rating for r in player_ratings(facts).collect()}
+    # League 1 has more than 50 rows of players and dates, league 2 has fewer.
+    joined = {(r.league_id, r.player): r.rating for r in player_ratings(facts, one_task=50).collect()}
+    assert {league for league, _ in whole} == {1, 2}
+    assert joined == pytest.approx(whole, rel=1e-7)
+
+
 def leagues(spark):
     return spark.createDataFrame([(k, "Thursday") for k in (1, 2, 3)], "league_id bigint, game_weekday string")
 
