@@ -70,3 +70,10 @@ def test_positions_have_no_gaps_whatever_the_ranges(spark):
         placed = sorted((r["position"], -r["value"], r["id"]) for r in got if r["league"] == league)
         assert [p[0] for p in placed] == list(range(1, len(placed) + 1))
         assert [p[1:] for p in placed] == sorted(p[1:] for p in placed)
+
+
+def test_reports_on_games_read_the_distinct_games(spark):
+    reports = runs.report_set(season.roster(spark), season.leagues(spark), season.aliases(spark), season.members(spark))
+    for name in ("host_counts", "win_counts", "win_counts_outside", "win_counts_inside", "last_win", "game_on_ratio", "zone_ratio", "win_streaks"):
+        files = reports[name].inputFiles()
+        assert files and all("/rollcall/table/" not in file for file in files), name
