@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,12 @@ _LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 _CHUNK = re.compile(f" ?[{_LATIN}]++(?=[!-&(-/:-@{SPACE}|]|$)| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 # Pieces ranked together.
 RANKED = 50_000
-# Chunks whose ids a packing task keeps; common ones are soon known again after a new start.
+# Chunks whose ids a worker keeps for packing; each takes about 300 bytes.
+KEPT_CHUNKS = 1_500_000
+# Chunks whose ids a task knows that lets them go at its end; common ones are soon known again after a new start.
 CHUNKS = 100_000
 # Bytes of token ids returned at a time.
-BATCH_BYTES = 16_000_000
+BATCH_BYTES = 2_000_000
 
 
 class ByteIds:
@@ -53,8 +56,14 @@ class ByteIds:
         return b"".join(map(self.chunks.__getitem__, _CHUNK.findall(text)))
 
 
-def _piece_batches(batches: Iterator[pa.RecordBatch], tokenizer: bytes, length: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder, end = ByteIds(tokenizer, CHUNKS), np.array([end_id], "<u4").tobytes()
+@lru_cache(1)
+def byte_ids(tokenizer: bytes, most: int = REMEMBERED) -> ByteIds:
+    """The encoder of a tokenizer; a Python worker keeps it, with the chunks it knows, from task to task."""
+    return ByteIds(tokenizer, most)
+
+
+def _piece_batches(batches: Iterator[pa.RecordBatch], tokenizer: bytes, length: int, end_id: int, keep: bool) -> Iterator[pa.RecordBatch]:
+    encoder, end = byte_ids(tokenizer, KEPT_CHUNKS) if keep else ByteIds(tokenizer, CHUNKS), np.array([end_id], "<u4").tobytes()
     names = ["doc_id", "piece", "start", "length", "ids"]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
 
@@ -76,7 +85,7 @@ def _piece_batches(batches: Iterator[pa.RecordBatch], tokenizer: bytes, length:
         yield packed(rows)
 
 
-def token_pieces(docs: DataFrame, length: int = 2048, end_id: int = 0, tokenizer_file: str | None = None) -> DataFrame:
+def token_pieces(docs: DataFrame, length: int = 2048, end_id: int = 0, tokenizer_file: str | None = None, keep: bool = True) -> DataFrame:
     """Cut each document into pieces of at most ``length`` tokens: (doc_id, piece, start, length, ids).
 
     ``ids`` holds little-endian unsigned 32-bit token ids; ``end_id`` closes each
@@ -84,11 +93,14 @@ def token_pieces(docs: DataFrame, length: int = 2048, end_id: int = 0, tokenizer
     the remainder and may be shorter.  A null text counts as empty and gives one piece
     with the closing id.  ``tokenizer_file`` defaults to byte_bpe_50k.json in the
     folder that TOKENIZER_DIR names.
+
+    With ``keep``, Python workers remember the ids of common words from task to task.  That takes
+    up to 450 MB in each; without it, a job with other stages leaves them more memory, but encodes slower.
     """
     with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb") as file:
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
     return docs.select("doc_id", "text").mapInArrow(
-        lambda batches: _piece_batches(batches, tokenizer.value, length, end_id),
+        lambda batches: _piece_batches(batches, tokenizer.value, length, end_id, keep),
         "doc_id bigint, piece int, start bigint, length bigint, ids binary",
     )
 
@@ -185,8 +197,11 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     )
 
 
-def packed_digests(docs: DataFrame, capacity: int = 2048, tokenizer_file: str | None = None) -> DataFrame:
-    """Pack ``docs`` and describe each piece: its span, the CRC-32 of its ids, its sequence and offset."""
-    pieces = token_pieces(docs, capacity, tokenizer_file=tokenizer_file)
+def packed_digests(docs: DataFrame, capacity: int = 2048, tokenizer_file: str | None = None, keep: bool = True) -> DataFrame:
+    """Pack ``docs`` and describe each piece: its span, the CRC-32 of its ids, its sequence and offset.
+
+    ``keep`` is explained at ``token_pieces``.
+    """
+    pieces = token_pieces(docs, capacity, tokenizer_file=tokenizer_file, keep=keep)
     pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack(pieces, capacity)

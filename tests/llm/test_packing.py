@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from rollcall.llm.packing import best_two_fit, packed_digests, token_pieces
+from rollcall.llm.packing import best_two_fit, byte_ids, packed_digests, token_pieces
 from tests.llm.texts import ODD, documents, sentence
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -38,6 +38,17 @@ def test_two_pieces_replace_the_shortest_when_they_fit_better():
     assert {size: first_bin for size, _, _, _, first_bin, _ in plan} == {6: 0, 2: 0, 3: 1}
 
 
+@needs_tokenizer
+def test_workers_may_keep_what_they_encoded(spark):
+    with open(TOKENIZER, "rb") as file:
+        tokenizer = file.read()
+    byte_ids(tokenizer, 10).of("some words")
+    assert byte_ids(tokenizer, 10).chunks
+    rows = documents(spark, [*ODD, (1, sentence(random.Random(3), 5000))])
+    kept, let_go = [sorted(map(str, packed_digests(rows, tokenizer_file=TOKENIZER, keep=keep).collect())) for keep in (True, False)]
+    assert kept == let_go
+
+
 @needs_tokenizer
 def test_pieces_hold_the_tokenizer_ids(spark):
     rng = random.Random(8)
