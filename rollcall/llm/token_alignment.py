@@ -39,7 +39,7 @@ _PLACE = "▁"
 
 
 # Spans remembered; each takes about half a kilobyte.
-SPANS = 500_000
+SPANS = 750_000
 
 
 class Aligned(NamedTuple):
@@ -209,9 +209,19 @@ def aligned_tokens(docs: DataFrame, tokenizer_file: str | None = None, model_fil
     )
 
 
+# Rows whose links are looked up at a time, as that takes many times the memory of the links themselves.
+SCORED_ROWS = 500
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for k in range(0, batch.num_rows, SCORED_ROWS):
+            yield batch.slice(k, SCORED_ROWS)
+
+
 def _vector_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(0, np.int64)
-    for batch in batches:
+    for batch in _parts(batches):
         more = np.bincount(np.asarray(batch.column(0).flatten()), minlength=len(counts))
         more[: len(counts)] += counts
         counts = more
@@ -235,7 +245,7 @@ def _sums(lists: pa.ListArray, values: np.ndarray) -> np.ndarray:
 
 
 def _scored_batches(batches: Iterator[pa.RecordBatch], counts: tuple[np.ndarray, ...], best: tuple[np.ndarray, ...]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _parts(batches):
         totals = []
         for k, (lists, ids) in enumerate(zip(batch.columns[-2:], counts[::2], strict=True)):
             at = np.searchsorted(ids, np.asarray(lists.flatten()))

@@ -3,9 +3,11 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from rollcall.llm.token_alignment import Aligner, alignment_report
+from rollcall.llm.token_alignment import SCORED_ROWS, Aligner, _scored_batches, alignment_report
 from tests.llm.texts import ODD, documents, sentence
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -79,5 +81,16 @@ def test_report_equals_plain_counting(spark, aligner):
     assert not groups[len(ODD)][1]
 
 
+def test_links_are_scored_a_few_rows_at_a_time():
+    n = 2 * SCORED_ROWS + 1
+    direct, others = pa.array([[k % 3] * (k % 4) for k in range(n)], pa.list_(pa.int32())), pa.array([[7]] * n, pa.list_(pa.int64()))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(n)), direct, others], ["doc_id", "direct", "others"])
+    counts = np.arange(3), np.array([10, 20, 30]), np.array([7]), np.array([5])
+    found = list(_scored_batches(iter([batch]), counts, (np.array([0, 1, 1]), np.array([1]))))
+    assert [part.num_rows for part in found] == [SCORED_ROWS, SCORED_ROWS, 1]
+    rows = [tuple(row.values()) for part in found for row in part.to_pylist()]
+    assert rows == [(k, 1 + k % 4 * (k % 3 > 0), 5 + k % 4 * 10 * (k % 3 + 1)) for k in range(n)]
+
+
 def test_empty_table(spark):
     assert alignment_report(documents(spark, []), *FILES).count() == 0
