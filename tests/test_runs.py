@@ -7,7 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from rollcall.operators import facts
+from rollcall.operators import reports as rp
 from rollcall.operators.common import ranked
+from rollcall.operators.insights import player_season_summary
 from rollcall.plans import runs
 from rollcall.sources import sink
 from tests import season, workbooks
@@ -77,3 +80,34 @@ def test_reports_on_games_read_the_distinct_games(spark):
     for name in ("host_counts", "win_counts", "win_counts_outside", "win_counts_inside", "last_win", "game_on_ratio", "zone_ratio", "win_streaks"):
         files = reports[name].inputFiles()
         assert files and all("/rollcall/table/" not in file for file in files), name
+
+
+def test_reports_on_players_read_the_figures_of_players(spark):
+    reports = runs.report_set(season.roster(spark), season.leagues(spark), season.aliases(spark), season.members(spark))
+    for name in (
+        "attendance_counts", "win_rate", "hours_played", "non_response_counts", "avg_players_by_venue", "last_played",
+        "eat_counts", "venue_exposure", "co_attendance", "co_attendance_alt", "player_season_summary",
+    ):
+        files = reports[name].inputFiles()
+        assert files and all("/rollcall/table/" not in file for file in files), name
+
+
+def test_reports_from_figures_equal_those_from_facts(spark):
+    roster, leagues, members = season.roster(spark), season.leagues(spark), season.members(spark)
+    reports = runs.report_set(roster, leagues, season.aliases(spark), members)
+    t = facts.with_timeframes(facts.clean_facts(roster, season.aliases(spark)), leagues)
+    venues = leagues.select("league_id", F.try_element_at("allowed_venues", F.lit(1)).alias("venue"))
+    direct = {
+        "hours_played": rp.hours_played(t, leagues),
+        "non_response_counts": rp.non_response_counts(t),
+        "avg_players_by_venue": rp.avg_players_by_venue(t),
+        "last_played": rp.last_played(t),
+        "eat_counts": rp.eat_counts(t),
+        "venue_exposure": rp.venue_exposure(t, venues, rate=2),
+        "co_attendance": rp.co_attendance(t, rp.first_members(members, 1), rate=3),
+        "co_attendance_alt": rp.co_attendance(t, rp.first_members(members, 2), rate=5),
+        "player_season_summary": player_season_summary(t, leagues),
+    }
+    for name, expected in direct.items():
+        assert reports[name].columns == expected.columns, name
+        assert sorted(map(repr, reports[name].collect())) == sorted(map(repr, expected.collect())), name
