@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.components import connected_components
-from rollcall.llm.shared import Scratch, folded_words, likely_matches
+from rollcall.llm.shared import Scratch, folded_words, likely_matches, small_batches
 
 # A tile of the product holds at most about so many documents and n-grams a side.
 TILE_DOCUMENTS = 1024
@@ -122,7 +122,8 @@ def ngram_ranks(docs: DataFrame, n: int) -> np.ndarray:
     """
     schema = "chunk bigint, counts array<bigint>"
     counted = with_word_hashes(docs.select("text")).mapInArrow(lambda batches: _counted(batches, n), schema)
-    found = counted.repartition("chunk").mapInArrow(_summed, schema).toArrow()
+    with small_batches(docs.sparkSession):
+        found = counted.repartition("chunk").mapInArrow(_summed, schema).toArrow()
     counts = np.zeros((COUNTERS // CHUNK, CHUNK), np.int64)
     for chunk, values in zip(found["chunk"].to_pylist(), found["counts"], strict=True):
         counts[chunk] = np.asarray(values.values)

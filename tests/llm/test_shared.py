@@ -1,4 +1,6 @@
-from rollcall.llm.shared import Scratch
+import pyarrow as pa
+
+from rollcall.llm.shared import BATCH_ROWS, Scratch
 
 
 def test_stored_tables_never_clash(spark):
@@ -11,3 +13,15 @@ def test_stored_tables_never_clash(spark):
             scratch.drop(table)
         del table
     assert kept.count() == 3
+
+
+def test_workers_get_few_rows_at_a_time(spark):
+    def lengths(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["rows"])
+
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    stored = Scratch(spark).write(spark.range(0, 5_000, 1, 1).mapInArrow(lengths, "rows bigint"))
+    assert [r["rows"] for r in stored.collect()] == [BATCH_ROWS] * 5
+    assert spark.conf.get(setting) == before
