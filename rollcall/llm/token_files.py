@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from rollcall.llm.packing import byte_ids
+from rollcall.llm.shared import small_batches
 
 MAGIC = b"RCTOKENS"
 # Ids of a block; a multiple of 8, so that only the last block has spare bits.
@@ -37,12 +38,16 @@ FILE_IDS = 1 << 24
 
 def pack_ids(ids: np.ndarray, bits: int) -> bytes:
     """Ids below 2 ** ``bits`` in that many bits each, lowest bit first."""
+    if bits == 16:
+        return ids.astype("<u2").tobytes()
     each = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
     return np.packbits(each[:, :bits], bitorder="little").tobytes()
 
 
 def unpack_ids(packed: bytes | memoryview, bits: int, first: int, count: int) -> np.ndarray:
     """``count`` ids from the ``first`` on."""
+    if bits == 16:
+        return np.frombuffer(packed, "<u2", count, 2 * first).astype("<u4")
     at = (first + np.arange(count, dtype=np.int64)) * bits
     begin = int(first * bits // 8)
     data = np.frombuffer(packed, np.uint8)[begin : (first + count) * bits // 8 + 1]
@@ -129,7 +134,8 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 0, tokenizer_fil
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", "text")
     files = ordered.mapInArrow(lambda batches: _file_batches(batches, tokenizer.value, end_id, file_ids), "value binary")
     # The text writer stores a row's bytes as they are.
-    files.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", 1).option("compression", "none").text(path)
+    with small_batches(docs.sparkSession):
+        files.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", 1).option("compression", "none").text(path)
 
 
 def _document_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
