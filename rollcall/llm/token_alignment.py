@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.packing import SPACE
-from rollcall.llm.shared import Memo, Scratch, text_groups
+from rollcall.llm.shared import Memo, Scratch, small_batches, text_groups
 
 # Spans that neither tokenizer joins: a word with one space before it, a line feed between words,
 # or whatever else leads up to the next word that ends before a space or line feed.
@@ -214,6 +214,8 @@ SCORED_ROWS = 500
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # The texts are aligned by now; the spans that this worker knows would take memory for nothing.
+    aligner_of.cache_clear()
     for batch in batches:
         for k in range(0, batch.num_rows, SCORED_ROWS):
             yield batch.slice(k, SCORED_ROWS)
@@ -265,8 +267,10 @@ def alignment_report(docs: DataFrame, tokenizer_file: str | None = None, model_f
     each.  An empty table gives an empty table.
     """
     spark = docs.sparkSession
-    aligned = Scratch(spark).write(aligned_tokens(docs, tokenizer_file, model_file, digest=True))
-    counts = link_counts(aligned)
+    scratch = Scratch(spark)
+    aligned = scratch.write(aligned_tokens(docs, tokenizer_file, model_file, digest=True))
+    with small_batches(spark):
+        counts = link_counts(aligned)
     same = np.array(aligner_of(_read(tokenizer_file, "byte_bpe_50k.json"), _read(model_file, "piece_bpe_32k.model")).same)
     of_b = same[counts[0]], counts[2] & 0xFFFFFFFF
     highest = np.zeros(1 + max(x.max(initial=0) for x in of_b), np.int64)
@@ -274,9 +278,11 @@ def alignment_report(docs: DataFrame, tokenizer_file: str | None = None, model_f
         np.maximum.at(highest, ids, links)
     best = tuple((links == highest[ids]).astype(np.int64) for ids, links in zip(of_b, counts[1::2], strict=True))
     shared = spark.sparkContext.broadcast((counts, best))
-    return aligned.select(
+    scored = aligned.select(
         "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), F.col("groups").alias("groups_sha256"), "direct", "others"
     ).mapInArrow(
         lambda batches: _scored_batches(batches, *shared.value),
         "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, n_best bigint, count_sum bigint",
     )
+    # Stored here, as a caller would read the long lists of links in larger batches.
+    return scratch.write(scored)
