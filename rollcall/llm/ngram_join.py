@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.components import connected_components
-from rollcall.llm.shared import Scratch, folded_words, likely_matches, small_batches
+from rollcall.llm.shared import WORD_BREAKS, Scratch, likely_matches, small_batches
 
 # A tile of the product holds at most about so many documents and n-grams a side.
 TILE_DOCUMENTS = 1024
@@ -33,11 +33,16 @@ TILE_NGRAMS = 500_000
 COLUMNS = 1024
 # Words whose n-grams are made at a time.
 WORDS_AT_A_TIME = 300_000
+# Words hashed at a time.
+WORDS_HASHED = 100_000
 # N-grams are counted by hash, in so many counters, which are gathered in chunks.
 COUNTERS = 1 << 20
 CHUNK = 4096
 # Counters of the smallest sketch.
-LEAST_SKETCH = 64
+LEAST_SKETCH = 16
+# Tiles of at most so many sets are compared together, and so many counters at a time.
+SMALL_TILE = 64
+COUNTERS_AT_A_TIME = 1 << 20
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -47,16 +52,53 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _distinct_ngrams(words: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of texts laid end to end as 64-bit hashes, and the number of each text's; fewer than n words form one."""
+# A number for each byte of a word, whatever the case of A-Z; none for the bytes between words.
+_IS_BREAK = np.isin(np.arange(256), list(WORD_BREAKS.encode()))
+_BYTES = np.arange(256, dtype=np.uint64)
+_BYTES[ord("A") : ord("Z") + 1] += np.uint64(32)
+_BYTES = np.where(_IS_BREAK, np.uint64(0), _mix(_BYTES + np.uint64(1)))
+
+
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words of several texts, A-Z lower-cased, and the number of each text's words."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    _, offsets, content = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    content = np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]]
+    offsets = offsets - offsets[0]
+    inside = ~_IS_BREAK[content]
+    starts = inside.copy()
+    starts[1:] &= ~inside[:-1]
+    # A text's first word also starts where the text before it ends within a word.
+    first = offsets[:-1][np.diff(offsets) > 0]
+    starts[first] = inside[first]
+    starts = np.flatnonzero(starts)
+    hashes = np.zeros(len(starts), np.uint64)
+    for k in range(0, len(starts), WORDS_HASHED):
+        begins = starts[k : k + WORDS_HASHED]
+        end = starts[k + WORDS_HASHED] if k + WORDS_HASHED < len(starts) else len(content)
+        lengths = np.diff(begins, append=end)
+        place = np.arange(begins[0], end) - np.repeat(begins, lengths)
+        factors = _mix(np.arange(1, lengths.max() + 1, dtype=np.uint64)) | np.uint64(1)
+        hashes[k : k + WORDS_HASHED] = np.add.reduceat(_BYTES[content[begins[0] : end]] * factors[place], begins - begins[0])
+    return hashes, np.diff(np.searchsorted(starts, offsets))
+
+
+def _ngrams(words: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of texts laid end to end as 64-bit hashes, and the text of each; fewer than n words form one."""
     owner = np.repeat(np.arange(len(counts)), counts)
-    place = np.arange(len(words)) - np.repeat(np.cumsum(counts) - counts, counts)
-    after = np.concatenate([words.view(np.uint64), np.zeros(n, np.uint64)])
+    left = np.repeat(np.cumsum(counts), counts) - np.arange(len(words))
+    after = np.concatenate([words, np.zeros(n, np.uint64)])
     grams = np.zeros(len(words), np.uint64)
     for k in range(n):
-        grams = _mix(grams * np.uint64(0x9E3779B97F4A7C15) + np.where(place + k < counts[owner], after[k : k + len(words)], np.uint64(0)))
-    starts = place < np.maximum(counts - n + 1, 1)[owner]
-    grams, owner = grams[starts], owner[starts]
+        grams = _mix(grams * np.uint64(0x9E3779B97F4A7C15) + np.where(left > k, after[k : k + len(words)], np.uint64(0)))
+    starts = left >= np.minimum(counts, n)[owner]
+    return grams[starts], owner[starts]
+
+
+def _distinct_ngrams(words: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of texts laid end to end, and the number of each text's."""
+    grams, owner = _ngrams(words, counts, n)
     order = np.lexsort((grams, owner))
     grams, owner = grams[order], owner[order]
     new = np.ones(len(grams), bool)
@@ -68,23 +110,23 @@ def _as_lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), values)
 
 
-def _ngram_batches(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
-    """Put n-grams in place of the word hashes in the last column, about ``WORDS_AT_A_TIME`` words at a time."""
+def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Rows with the hashes and numbers of the words of their last column, about ``WORDS_AT_A_TIME`` words at a time."""
     for batch in batches:
-        lists = batch.column(batch.num_columns - 1)
-        offsets, hashes = np.asarray(lists.offsets).astype(np.int64), np.asarray(lists.values)
+        words, counts = _word_hashes(batch.column(batch.num_columns - 1))
+        offsets = np.concatenate([[0], np.cumsum(counts)])
         begin = 0
         while begin < batch.num_rows:
             end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + WORDS_AT_A_TIME, "right")) - 1)
-            grams = _distinct_ngrams(hashes[offsets[begin] : offsets[end]], np.diff(offsets[begin : end + 1]), n)
-            others = [column.slice(begin, end - begin) for column in batch.columns[:-1]]
-            yield pa.RecordBatch.from_arrays([*others, _as_lists(*grams)], batch.schema.names)
+            yield batch.slice(begin, end - begin), words[offsets[begin] : offsets[end]], counts[begin:end]
             begin = end
 
 
-def with_word_hashes(docs: DataFrame) -> DataFrame:
-    """``docs`` with the hashes of the text's words as last column, in place of the text."""
-    return docs.select(*[c for c in docs.columns if c != "text"], F.transform(folded_words(F.col("text")), lambda w: F.xxhash64(w)).alias("grams"))
+def _ngram_batches(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """Put the distinct n-grams in place of the text in the last column."""
+    for batch, words, counts in _word_batches(batches):
+        grams = _as_lists(*_distinct_ngrams(words, counts, n))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], grams], [*batch.schema.names[:-1], "grams"])
 
 
 def _set_keys(mixed: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -98,9 +140,9 @@ def _set_keys(mixed: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def _counted(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     """How many n-grams fall to each counter, in chunks of counters."""
     counts = np.zeros(COUNTERS, np.int64)
-    for batch in _ngram_batches(batches, n):
-        mixed = _mix(np.asarray(batch.column(0).values).view(np.uint64))
-        np.add.at(counts, (mixed % np.uint64(COUNTERS)).astype(np.int64), 1)
+    for _, words, lengths in _word_batches(batches):
+        mixed = _mix(_ngrams(words, lengths, n)[0])
+        counts += np.bincount((mixed % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
     for k in np.flatnonzero(counts.reshape(-1, CHUNK).any(1)):
         yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([counts[k * CHUNK : (k + 1) * CHUNK]])], ["chunk", "counts"])
 
@@ -121,7 +163,7 @@ def ngram_ranks(docs: DataFrame, n: int) -> np.ndarray:
     All documents are counted.  The result has a fixed size.
     """
     schema = "chunk bigint, counts array<bigint>"
-    counted = with_word_hashes(docs.select("text")).mapInArrow(lambda batches: _counted(batches, n), schema)
+    counted = docs.select("text").mapInArrow(lambda batches: _counted(batches, n), schema)
     with small_batches(docs.sparkSession):
         found = counted.repartition("chunk").mapInArrow(_summed, schema).toArrow()
     counts = np.zeros((COUNTERS // CHUNK, CHUNK), np.int64)
@@ -145,12 +187,14 @@ def _rare_keys(mixed: np.ndarray, sizes: np.ndarray, ranks: np.ndarray, percent:
 
 
 def _sketches(mixed: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sketches of sets laid end to end, and the length of each: a power of two, from an eighth to a quarter of large sets."""
-    lengths = np.maximum(1 << np.maximum(np.log2(np.maximum(sizes, 1)).astype(np.int64) - 2, 0), LEAST_SKETCH)
+    """The sketches of sets laid end to end, and the length of each: a power of two, from a sixteenth to an eighth of large sets."""
+    lengths = np.maximum(1 << np.maximum(np.log2(np.maximum(sizes, 1)).astype(np.int64) - 3, 0), LEAST_SKETCH)
     first = np.cumsum(lengths) - lengths
     # Higher bits than those that choose a key's counter.
     place = ((mixed >> np.uint64(24)) & np.repeat(lengths - 1, sizes).astype(np.uint64)).astype(np.int64)
-    return np.bincount(np.repeat(first, sizes) + place, minlength=int(lengths.sum())).astype(np.int32), lengths
+    counts = np.bincount(np.repeat(first, sizes) + place, minlength=int(lengths.sum()))
+    # Where counts stop at the largest byte, sketches only differ less.
+    return np.minimum(counts, 127).astype(np.int8), lengths
 
 
 def _profile_batches(batches: Iterator[pa.RecordBatch], n: int, ranks: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
@@ -165,41 +209,77 @@ def _profile_batches(batches: Iterator[pa.RecordBatch], n: int, ranks: np.ndarra
         )
 
 
-def may_link(size: int, sketch: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
-    """Which of several sets, with sketches of one length, may be linked with a set; false only for those that are not."""
-    length = min(len(sketch), sketches.shape[1])
-    folded = sketches.reshape(len(sketches), -1, length).sum(1)
-    differing = np.abs(folded - sketch.reshape(-1, length).sum(0)).sum(1)
-    return (100 + percent) * differing <= (100 - percent) * (size + sizes)
+def may_link(size: int | np.ndarray, sketch: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
+    """Which of several sets, with sketches of one length, may be linked with a set; false only for those that are not.
+
+    Given several sets on either side, each is compared with the one at its place.
+    """
+    sketch = np.atleast_2d(sketch)
+    length = min(sketch.shape[1], sketches.shape[1])
+    one, other = (s.reshape(len(s), -1, length).sum(1) for s in (sketch, sketches))
+    return (100 + percent) * np.abs(one - other).sum(1) <= (100 - percent) * (size + sizes)
+
+
+def _close_rows(sizes: np.ndarray, sketches: pa.ListArray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets, given by their rows a and b, may be linked."""
+    offsets, values = np.asarray(sketches.offsets).astype(np.int64), np.asarray(sketches.values)
+    lengths = np.diff(offsets)
+    close = (100 + percent) * np.abs(sizes[a] - sizes[b]) <= (100 - percent) * (sizes[a] + sizes[b])
+    left = np.flatnonzero(close)
+    kinds = (lengths[a[left]] << 32) + lengths[b[left]]
+    for kind in np.unique(kinds):
+        alike = left[kinds == kind]
+        widths = [np.arange(lengths[rows[alike[0]]]) for rows in (a, b)]
+        step = max(COUNTERS_AT_A_TIME // max(map(len, widths)), 1)
+        for k in range(0, len(alike), step):
+            some = alike[k : k + step]
+            one, other = (values[offsets[rows[some], None] + width] for rows, width in zip((a, b), widths, strict=True))
+            close[some] = may_link(sizes[a[some]], one, sizes[b[some]], other, percent)
+    return close
 
 
 def _close_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """The pairs (a, b) whose sketches are close."""
     for batch in batches:
-        sizes = [np.asarray(batch.column(k)) for k in (2, 3)]
-        sketches = [(np.asarray(c.values), np.asarray(c.offsets)) for c in (batch.column(4), batch.column(5))]
-        close = np.zeros(batch.num_rows, bool)
-        for k in range(batch.num_rows):
-            one, other = (values[at[k] : at[k + 1]] for values, at in sketches)
-            close[k] = may_link(sizes[0][k], one, sizes[1][k : k + 1], other[None], percent)[0]
+        sizes = np.concatenate([np.asarray(batch.column(k)) for k in (2, 3)])
+        rows = np.arange(batch.num_rows)
+        close = _close_rows(sizes, pa.concat_arrays([batch.column(4), batch.column(5)]), rows, rows + len(rows), percent)
         yield batch.select([0, 1]).filter(pa.array(close))
 
 
+def _close_in_tile(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect the sets of a large tile whose sketches are close."""
+    nodes, part, sizes = (np.asarray(tile[name]) for name in ("set_key", "part", "n_grams"))
+    sketches = [np.asarray(s.values) for s in tile["sketch"]]
+    left, right = (np.flatnonzero(part == tile[name][0].as_py()) for name in ("tile_row", "tile_column"))
+    lengths = np.array([len(s) for s in sketches])
+    close = np.zeros((len(left), len(right)), bool)
+    for length in np.unique(lengths[right]):
+        at = np.flatnonzero(lengths[right] == length)
+        stacked = np.stack([sketches[k] for k in right[at]])
+        for row, k in enumerate(left):
+            close[row, at] = may_link(sizes[k], sketches[k], sizes[right[at]], stacked, percent)
+    return spanning_links(close, nodes[left], nodes[right])
+
+
 def _close_in_tiles(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Links that connect the sets of each tile whose sketches are close."""
-    for tile in by_tile(batches, 3):
-        nodes, part, sizes = (np.asarray(tile[name]) for name in ("set_key", "part", "n_grams"))
-        sketches = [np.asarray(s.values) for s in tile["sketch"]]
-        left, right = (np.flatnonzero(part == tile[name][0].as_py()) for name in ("tile_row", "tile_column"))
-        lengths = np.array([len(s) for s in sketches])
-        close = np.zeros((len(left), len(right)), bool)
-        for length in np.unique(lengths[right]):
-            at = np.flatnonzero(lengths[right] == length)
-            stacked = np.stack([sketches[k] for k in right[at]])
-            for row, k in enumerate(left):
-                close[row, at] = may_link(sizes[k], sketches[k], sizes[right[at]], stacked, percent)
-        a, b = spanning_links(close, nodes[left], nodes[right])
-        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+    """Links that connect the sets of each tile whose sketches are close and that are not connected yet."""
+    for tiles in complete_tiles(batches, 3):
+        starts = _tile_starts(tiles, 3)
+        counts = np.diff(starts, append=len(tiles))
+        tile = np.repeat(np.arange(len(starts)), counts)
+        nodes, sizes, component = (np.asarray(tiles[name]) for name in ("set_key", "n_grams", "component"))
+        sketches = tiles["sketch"].combine_chunks()
+        found = []
+        small = counts <= SMALL_TILE
+        for step in range(1, int(counts[small].max(initial=0))):
+            a = np.flatnonzero((tile[step:] == tile[:-step]) & small[tile[step:]] & (component[step:] != component[:-step]))
+            close = _close_rows(sizes, sketches, a, a + step, percent)
+            found.append((nodes[a[close]], nodes[a[close] + step]))
+        for begin, count in zip(starts[~small], counts[~small], strict=True):
+            found.append(_close_in_tile(tiles.slice(begin, count), percent))
+        links = np.unique(np.concatenate([np.zeros((2, 0), np.int64), *map(np.stack, found)], 1), axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], ["a", "b"])
 
 
 def linked_sets(
@@ -256,26 +336,38 @@ def spanning_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> t
     return nodes[nodes != roots], roots[nodes != roots]
 
 
-def by_tile(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
-    """The rows of each tile, from batches sorted by their first ``keys`` columns."""
+def _tile_starts(rows: pa.RecordBatch | pa.Table, keys: int) -> np.ndarray:
+    """Where the first ``keys`` columns change, the first row included."""
+    columns = np.stack([np.asarray(rows.column(k)) for k in range(keys)])
+    return np.concatenate([[0], np.flatnonzero((columns[:, 1:] != columns[:, :-1]).any(0)) + 1])
+
+
+def complete_tiles(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
+    """The rows of one or more whole tiles at a time, from batches sorted by their first ``keys`` columns."""
     held: list[pa.RecordBatch] = []
     current = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        columns = np.stack([np.asarray(batch.column(k)) for k in range(keys)])
-        starts = [0, *(np.flatnonzero((columns[:, 1:] != columns[:, :-1]).any(0)) + 1).tolist(), batch.num_rows]
-        for a, b in zip(starts, starts[1:], strict=False):
-            key = tuple(columns[:, a])
-            if key != current and held:
-                yield pa.Table.from_batches(held)
-                held = []
-            current = key
-            held.append(batch.slice(a, b - a))
+        first, last = (tuple(batch.column(k)[at].as_py() for k in range(keys)) for at in (0, batch.num_rows - 1))
+        cut = int(_tile_starts(batch, keys)[-1])
+        if cut or (held and first != current):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        current = last
+        held.append(batch.slice(cut))
     if held:
         yield pa.Table.from_batches(held)
 
 
+def by_tile(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
+    """The rows of each tile, from batches sorted by their first ``keys`` columns."""
+    for tiles in complete_tiles(batches, keys):
+        starts = _tile_starts(tiles, keys).tolist()
+        for a, b in zip(starts, [*starts[1:], len(tiles)], strict=True):
+            yield tiles.slice(a, b - a)
+
+
 def _product_batches(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for tile in by_tile(batches, 3):
         tile = tile.combine_chunks()
@@ -305,7 +397,8 @@ def into_tiles(members: DataFrame, group: str, node: str, parts: Column) -> Data
 
 def _close_sets(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Links (a, b) that connect all sets with a common key and close sketches."""
-    keys = sets.select("set_key", F.explode("keys").alias("key"))
+    # Dealt by key once, for counting and for joining.
+    keys = sets.select("set_key", F.explode("keys").alias("key")).where("key is not null and set_key is not null").repartition("key")
     shared = keys.groupBy("key").agg(F.min("set_key").alias("first"), F.count("*").alias("n")).where("n > 1")
     # The first set of each key is compared with all others.
     others = scratch.write(keys.join(shared, "key").where("set_key != first").select("key", "set_key", "first", "n"))
@@ -322,7 +415,7 @@ def _close_sets(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     found = connected_components(close, scratch).withColumnRenamed("node", "set_key")
     placed = others.where("n > 2").join(found, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    left = others.join(open_keys, "key", "left_semi").select("key", "set_key", "n").join(sketches, "set_key")
+    left = placed.join(open_keys, "key", "left_semi").select("key", "set_key", "n", "component").join(sketches, "set_key")
     tiles = into_tiles(left, "key", "set_key", F.ceil(F.col("n") / TILE_DOCUMENTS).cast("int")).drop("n")
     rest = (
         tiles.repartition("key", "tile_row", "tile_column")
@@ -349,9 +442,9 @@ def near_duplicate_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> Dat
     docs = docs.select("doc_id", "text")
     ranks = spark.sparkContext.broadcast(ngram_ranks(docs, n))
     profile = scratch.write(
-        with_word_hashes(docs).mapInArrow(
+        docs.mapInArrow(
             lambda batches: _profile_batches(batches, n, ranks.value, percent),
-            "doc_id bigint, n_grams bigint, set_key bigint, keys array<bigint>, sketch array<int>",
+            "doc_id bigint, n_grams bigint, set_key bigint, keys array<bigint>, sketch array<tinyint>",
         )
     )
     sets = scratch.write(
@@ -371,8 +464,9 @@ def near_duplicate_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> Dat
     members = scratch.write(members.join(sizes, "group"))
     members = members.withColumnRenamed("first_id", "doc_id")
     texts = likely_matches(docs, members, "doc_id").join(members, "doc_id")
-    hashed = with_word_hashes(texts.select("group", "set_key", "documents", "ngrams", "text"))
-    grams = hashed.mapInArrow(lambda batches: _ngram_batches(batches, n), hashed.schema)
+    grams = texts.select("group", "set_key", "documents", "ngrams", "text").mapInArrow(
+        lambda batches: _ngram_batches(batches, n), "group bigint, set_key bigint, documents bigint, ngrams bigint, grams array<bigint>"
+    )
     tiles = into_tiles(grams, "group", "set_key", parts).drop("documents", "ngrams")
     links = (
         tiles.repartition("group", "tile_row", "tile_column")
