@@ -32,7 +32,7 @@ HIDDEN = 24
 EPOCHS = 40
 # Rare tokens whose row a task keeps.
 RARE_TOKENS = 100_000
-# Words pooled at a time.
+# Words pooled, or added to their neighbours' vectors, at a time.
 POOLED = 200_000
 
 _TOKEN = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+|_+")
@@ -112,6 +112,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", rows
     y = np.asarray(sample["label"].combine_chunks(), np.float64) if len(sample) else np.zeros(0)
     seen: dict[str, int] = {}
     docs_ids = [np.array([seen.setdefault(t, len(seen)) for t in _TOKEN.findall(text.as_py() or "")], np.int32) for text in sample["text"]]
+    del sample
     counts = np.bincount(np.concatenate(docs_ids), minlength=len(seen)) if seen else np.zeros(0)
     known = sorted((t for t, k in seen.items() if counts[k] >= LEAST_COUNT), key=lambda t: (-counts[seen[t]], t))[:VOCABULARY]
     names = sorted({_shape(t) for t in seen} - set(known)) + known
@@ -124,10 +125,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", rows
     gap = np.zeros(REACH, np.int32)
     line = np.concatenate([gap, *[part for doc in ids for part in (doc, gap)]])
     vectors = np.zeros_like(random)
-    for k in range(1, REACH + 1):
-        for at, beside in ((line[k:], line[:-k]), (line[:-k], line[k:])):
-            for d in range(DIMENSIONS):
-                vectors[:, d] += np.bincount(at, random[beside, d], minlength=len(random))
+    for begin in range(0, len(line), POOLED):
+        for k in range(1, REACH + 1):
+            after = line[begin + k : begin + k + POOLED]
+            before = line[begin : begin + len(after)]
+            for at, beside in ((after, before), (before, after)):
+                for d in range(DIMENSIONS):
+                    vectors[:, d] += np.bincount(at, random[beside, d], minlength=len(random))
     vectors[0] = 0
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     vectors = vectors.astype(np.float32)
